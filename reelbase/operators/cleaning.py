@@ -42,18 +42,14 @@ def latest_per_key(df: DataFrame, key: str = "id", time_col: str = "fetched_at",
     partition instead of landing whole in one task, unlike a window over the
     key.
     """
-    others = [c for c in df.columns if c != key]
-    return (df.groupBy(key)
-            .agg(F.max_by(F.struct(*others), version_order(time_col, tie_col)).alias("_v"))
-            .select(key, *[F.col("_v").getField(c).alias(c) for c in others]))
+    others = ", ".join(f"`{c}`" for c in df.columns if c != key)
+    pick = f"max_by(struct({others}), struct(`{time_col}`, `{tie_col}`)) AS _v"
+    return df.groupBy(key).agg(F.expr(pick)).selectExpr(f"`{key}`", "_v.*")
 
 
 def non_null_count(cols: Sequence[str]) -> Column:
     """Number of non-NULL values among ``cols`` (NaN counts as present)."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.col(c).isNotNull().cast("int")
-    return total
+    return F.expr(" + ".join(f"CAST(`{c}` IS NOT NULL AS INT)" for c in cols))
 
 
 def min_completeness(df: DataFrame, min_cols: int = 10,

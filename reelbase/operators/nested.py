@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.functions.columns import blank_to_null, join_field, placeholders_to_null
+from reelbase.functions.columns import blank_to_null, join_field
+from reelbase.schemas import TEXT_PLACEHOLDERS
 
 DEFAULT_CAST_TOP_N = 30
 
@@ -56,10 +57,68 @@ def credit_features(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N) ->
                     *credit_columns(F.col("credits"), cast_top_n)))
 
 
-def _zero_to_null(c: Column) -> Column:
-    # Written as a plain CASE rather than nullif: nullif's shared
-    # sub-expression blocks nested-field pruning of the Parquet scan.
-    return F.when(c != 0, c)
+# The column rules below are written as SQL expressions over the bundle's
+# nested fields: the whole Silver projection is then handed to Spark in one
+# call, which keeps building the plan cheap (each Python-built Column is a
+# round trip to the JVM). The expressions are the same built-ins as in
+# ``reelbase.functions``.
+
+_PLACEHOLDER_LIST = ", ".join("'" + w + "'" for w in TEXT_PLACEHOLDERS)
+
+
+def _blank_to_null_sql(e: str) -> str:
+    return f"CASE WHEN trim({e}) != '' THEN {e} END"
+
+
+def _join_sql(arr: str, field: str) -> str:
+    return _blank_to_null_sql(f"array_join({arr}.{field}, '|')")
+
+
+def _placeholder_sql(e: str) -> str:
+    return f"CASE WHEN lower(trim({e})) IN ({_PLACEHOLDER_LIST}) THEN NULL ELSE {e} END"
+
+
+def _zero_to_null_sql(e: str) -> str:
+    return f"CASE WHEN {e} != 0 THEN {e} END"
+
+
+def movie_column_exprs(cast_top_n: int = DEFAULT_CAST_TOP_N) -> list[str]:
+    """SQL expressions of the Silver column rules over a Bronze row."""
+    budget = _zero_to_null_sql("try_cast(movie.budget AS DOUBLE)")
+    revenue = _zero_to_null_sql("try_cast(movie.revenue AS DOUBLE)")
+    runtime = _zero_to_null_sql("try_cast(movie.runtime AS DOUBLE)")
+    votes = "try_cast(movie.vote_count AS BIGINT)"
+    director_name = "get(filter(credits.crew, e -> e.job = 'Director'), 0).name"
+    return [
+        "try_cast(movie.id AS BIGINT) AS id",
+        "movie.title AS title",
+        f"{_placeholder_sql('movie.tagline')} AS tagline",
+        "try_to_date(movie.release_date, 'yyyy-MM-dd') AS release_date",
+        f"{_join_sql('movie.genres', 'name')} AS genres",
+        f"{_blank_to_null_sql('movie.belongs_to_collection.name')} AS belongs_to_collection",
+        "movie.original_language AS original_language",
+        f"{budget} / 1000000.0 AS budget_musd",
+        f"{revenue} / 1000000.0 AS revenue_musd",
+        f"{_join_sql('movie.production_companies', 'name')} AS production_companies",
+        f"{_join_sql('movie.production_countries', 'name')} AS production_countries",
+        f"{votes} AS vote_count",
+        f"CASE WHEN {votes} = 0 THEN NULL ELSE try_cast(movie.vote_average AS DOUBLE) END"
+        " AS vote_average",
+        "try_cast(movie.popularity AS DOUBLE) AS popularity",
+        f"{runtime} AS runtime",
+        f"{_placeholder_sql('movie.overview')} AS overview",
+        f"{_join_sql('movie.spoken_languages', 'english_name')} AS spoken_languages",
+        "movie.poster_path AS poster_path",
+        f"{_join_sql(f'slice(credits.`cast`, 1, {int(cast_top_n)})', 'name')} AS `cast`",
+        "array_size(credits.`cast`) AS cast_size",
+        f"{_blank_to_null_sql(director_name)} AS director",
+        "array_size(credits.crew) AS crew_size",
+        "movie.status AS status",
+        f"{budget} AS budget",
+        f"{revenue} AS revenue",
+        "file_name",
+        "fetched_at",
+    ]
 
 
 def movie_columns(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
@@ -68,7 +127,8 @@ def movie_columns(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
 
     Output: the 22 Silver columns plus ``status``, the raw ``budget`` and
     ``revenue`` (zero already NULL), and ``file_name``/``fetched_at`` for
-    version selection. No row is removed; a corrupt row is all NULL.
+    version selection, plus any ``keep`` columns. No row is removed; a
+    corrupt row is all NULL.
 
     Rules: numbers are cast with ``try_cast`` (unparseable text is NULL);
     dates must be ``yyyy-MM-dd``; zero budget, revenue and runtime mean
@@ -76,42 +136,6 @@ def movie_columns(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     NULL; placeholder overviews and taglines are NULL; arrays of named
     structs become pipe strings; credits give director, top cast and sizes.
     """
-    m = F.col("movie")
-    budget = _zero_to_null(m.getField("budget").try_cast("double"))
-    revenue = _zero_to_null(m.getField("revenue").try_cast("double"))
-    runtime = _zero_to_null(m.getField("runtime").try_cast("double"))
-    vote_count = m.getField("vote_count").try_cast("bigint")
-    vote_average = m.getField("vote_average").try_cast("double")
-    credits = credit_columns(F.col("credits"), cast_top_n)
-    return bronze.select(
-        m.getField("id").try_cast("bigint").alias("id"),
-        m.getField("title").alias("title"),
-        placeholders_to_null(m.getField("tagline")).alias("tagline"),
-        F.try_to_date(m.getField("release_date"), "yyyy-MM-dd").alias("release_date"),
-        join_field(m.getField("genres"), "name").alias("genres"),
-        blank_to_null(m.getField("belongs_to_collection").getField("name"))
-        .alias("belongs_to_collection"),
-        m.getField("original_language").alias("original_language"),
-        (budget / F.lit(1_000_000.0)).alias("budget_musd"),
-        (revenue / F.lit(1_000_000.0)).alias("revenue_musd"),
-        join_field(m.getField("production_companies"), "name").alias("production_companies"),
-        join_field(m.getField("production_countries"), "name").alias("production_countries"),
-        vote_count.alias("vote_count"),
-        F.when(vote_count == 0, F.lit(None).cast("double"))
-        .otherwise(vote_average).alias("vote_average"),
-        m.getField("popularity").try_cast("double").alias("popularity"),
-        runtime.alias("runtime"),
-        placeholders_to_null(m.getField("overview")).alias("overview"),
-        join_field(m.getField("spoken_languages"), "english_name").alias("spoken_languages"),
-        m.getField("poster_path").alias("poster_path"),
-        credits[1],
-        credits[2],
-        credits[0],
-        credits[3],
-        m.getField("status").alias("status"),
-        budget.alias("budget"),
-        revenue.alias("revenue"),
-        F.col("file_name"),
-        F.col("fetched_at"),
-        *keep,
-    )
+    if keep:
+        return bronze.select(*[F.expr(e) for e in movie_column_exprs(cast_top_n)], *keep)
+    return bronze.selectExpr(*movie_column_exprs(cast_top_n))
