@@ -306,3 +306,34 @@ def approx_roi_quantiles_by_genre(spark: SparkSession, data_dir: str) -> DataFra
 def revenue_budget_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-log least-squares fit of revenue against budget."""
     return summaries.log_log_fit(kpi(spark, data_dir))
+
+
+# --- export ---------------------------------------------------------------
+
+def export_rankings_to(spark: SparkSession, kpi_df: DataFrame, root: str) -> DataFrame:
+    """Write the ten preset rankings as CSV folders under ``root``.
+
+    Returns one row per folder: its path relative to ``root`` and the number
+    of data rows read back from it.
+    """
+    from reelbase.sources.sinks import read_csv, write_csv
+    counts = []
+    for name, preset in RANKING_PRESETS.items():
+        rel = preset[-1]
+        write_csv(preset_ranking(kpi_df, name), f"{root.rstrip('/')}/{rel}")
+        counts.append(read_csv(spark, f"{root.rstrip('/')}/{rel}")
+                      .agg(F.count(F.lit(1)).alias("n_rows"))
+                      .select(F.lit(rel).alias("path"), "n_rows"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def export_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the KPI table once, then export the ten rankings from it."""
+    from reelbase.plans.silver import build_kpi
+    from reelbase.session import work_dir
+    root = work_dir(spark, "rankings")
+    stored = build_kpi(spark, data_dir, f"{root}/kpi")
+    return export_rankings_to(spark, stored, f"{root}/csv")

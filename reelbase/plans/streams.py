@@ -23,3 +23,39 @@ def stream_silver(spark: SparkSession, data_dir: str, n_buckets: int = 16) -> Da
     source = bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE))
     run_silver_stream(spark, source, silver, f"{root}/checkpoint").awaitTermination()
     return silver.read()
+
+
+def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download status maintained while replies stream in."""
+    from reelbase.streaming.silver_stream import parquet_stream
+    from reelbase.streaming.status_stream import StatusTracker, run_status_stream
+    root = work_dir(spark, "stream_ingest_status")
+    tracker = StatusTracker(spark, root, tables.requests(spark, data_dir),
+                            tables.bronze(spark, data_dir))
+    tracker.start()
+    replies = tables.responses(spark, data_dir)
+    source = parquet_stream(spark, tables.table_path(data_dir, tables.RESPONSES), replies.schema)
+    run_status_stream(source, tracker, f"{root}/checkpoint").awaitTermination()
+    return tracker.read()
+
+
+def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242) -> DataFrame:
+    """Fetches per hour of fetch time from Bronze read as a stream."""
+    from reelbase.sources.keyed import KeyedTable
+    from reelbase.streaming.hourly_stream import (
+        hourly_counts_stream,
+        hourly_summary,
+        run_hourly_stream,
+    )
+    root = work_dir(spark, "stream_hourly_fetches")
+    sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"], 16)
+    counts = hourly_counts_stream(bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE)))
+    run_hourly_stream(counts, sink, f"{root}/checkpoint").awaitTermination()
+    return hourly_summary(sink.read(), hot_id)
+
+
+STREAM_HOURLY_FETCHES_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, to_timestamp(fetched_at))::TIMESTAMP AS window_start,
+  count(*) AS n_fetches, count(DISTINCT movie.id) AS n_movies,
+  count(*) FILTER (WHERE movie.id = 4242) AS n_hot
+FROM film_bundles WHERE fetched_at IS NOT NULL GROUP BY 1 ORDER BY 1"""
