@@ -197,3 +197,9 @@ SELECT count(*) AS n,
   CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
   CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
 FROM p""")
+
+FRANCHISE_COMPARISON_SQL = _q("""SELECT belongs_to_collection IS NOT NULL AS is_franchise,
+  count(*) AS n_movies, avg(revenue_musd) AS mean_revenue_musd,
+  quantile_disc(roi, 0.5) AS median_roi, avg(budget_musd) AS mean_budget_musd,
+  avg(popularity) AS mean_popularity, avg(vote_average) AS mean_rating
+FROM kpi GROUP BY 1 ORDER BY 1 DESC""")

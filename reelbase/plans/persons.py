@@ -81,3 +81,13 @@ def degrees_from_person(spark: SparkSession, data_dir: str, source: int = 900000
 def person_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of persons in the weighted co-cast graph."""
     return graph.pagerank(cast_incidence(tables.bronze(spark, data_dir)))
+
+
+# DuckDB statement of the frequent cast members (exact counts).
+APPROX_TOP_CAST_APPEARANCES_SQL = """
+WITH e AS (SELECT unnest(credits."cast").id AS person_id FROM film_bundles
+           WHERE credits IS NOT NULL),
+t AS (SELECT count(*) AS total FROM e)
+SELECT person_id, count(*) AS est_count FROM e, t WHERE person_id IS NOT NULL
+GROUP BY person_id HAVING count(*) > 0.01 * any_value(t.total)
+ORDER BY est_count DESC, person_id LIMIT 20"""

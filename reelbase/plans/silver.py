@@ -192,7 +192,8 @@ WITH cols AS (
     CAST(len(credits."cast") AS INTEGER) AS cast_size,
     list_filter(credits.crew, lambda x: x.job = 'Director')[1].name AS dir_raw,
     CAST(len(credits.crew) AS INTEGER) AS crew_size,
-    movie.status AS status
+    movie.status AS status,
+    movie IS NULL AS corrupt
   FROM film_bundles
 ), flat AS (
   SELECT file_name, fetched_at, id, title, tagline, release_date,
@@ -213,21 +214,12 @@ WITH cols AS (
       AS "cast",
     cast_size,
     CASE WHEN trim(dir_raw, ' ') <> '' THEN dir_raw END AS director,
-    crew_size, status, budget, revenue
+    crew_size, status, budget, revenue, corrupt
   FROM cols
-), latest AS (
-  SELECT * FROM flat
-  WHERE id IS NOT NULL AND title IS NOT NULL AND trim(title, ' ') <> ''
-  QUALIFY row_number() OVER (PARTITION BY id
-                             ORDER BY fetched_at DESC NULLS LAST, file_name DESC) = 1
-), silver AS (
-  SELECT id, title, tagline, release_date, genres, belongs_to_collection, original_language,
-    budget_musd, revenue_musd, production_companies, production_countries, vote_count,
-    vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast",
-    cast_size, director, crew_size
-  FROM latest
-  WHERE status = 'Released'
-    AND ((id IS NOT NULL)::INT + (title IS NOT NULL)::INT + (tagline IS NOT NULL)::INT
+), scored AS (
+  SELECT *,
+    coalesce(id IS NOT NULL AND title IS NOT NULL AND trim(title, ' ') <> '', false) AS valid,
+    ((id IS NOT NULL)::INT + (title IS NOT NULL)::INT + (tagline IS NOT NULL)::INT
       + (release_date IS NOT NULL)::INT + (genres IS NOT NULL)::INT
       + (belongs_to_collection IS NOT NULL)::INT + (original_language IS NOT NULL)::INT
       + (budget_musd IS NOT NULL)::INT + (revenue_musd IS NOT NULL)::INT
@@ -238,7 +230,19 @@ WITH cols AS (
       + (poster_path IS NOT NULL)::INT + ("cast" IS NOT NULL)::INT
       + (cast_size IS NOT NULL)::INT + (director IS NOT NULL)::INT
       + (crew_size IS NOT NULL)::INT + (status IS NOT NULL)::INT
-      + (budget IS NOT NULL)::INT + (revenue IS NOT NULL)::INT) >= 10
+      + (budget IS NOT NULL)::INT + (revenue IS NOT NULL)::INT) AS nn
+  FROM flat
+), latest AS (
+  SELECT * FROM scored WHERE valid
+  QUALIFY row_number() OVER (PARTITION BY id
+                             ORDER BY fetched_at DESC NULLS LAST, file_name DESC) = 1
+), silver AS (
+  SELECT id, title, tagline, release_date, genres, belongs_to_collection, original_language,
+    budget_musd, revenue_musd, production_companies, production_countries, vote_count,
+    vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast",
+    cast_size, director, crew_size
+  FROM latest
+  WHERE status = 'Released' AND nn >= 10
 ), kpi AS (
   SELECT *, revenue_musd - budget_musd AS profit_musd,
     CASE WHEN budget_musd <> 0 THEN revenue_musd / budget_musd END AS roi
@@ -247,4 +251,25 @@ WITH cols AS (
 """
 
 BUILD_SILVER_SQL = SILVER_SQL + "SELECT * EXCLUDE (profit_musd, roi) FROM kpi"
+
+NULL_PROFILE_SQL = SILVER_SQL + "SELECT " + ", ".join(
+    f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in COMPLETENESS_COLUMNS) + " FROM flat"
+
+KEY_PROFILE_SQL = SILVER_SQL + """
+SELECT 'bronze' AS stage, count(*) AS n_rows,
+  count(DISTINCT movie.id) + max((movie.id IS NULL)::INT) AS n_distinct_keys FROM film_bundles
+UNION ALL
+SELECT 'silver', count(*), count(DISTINCT id) FROM kpi"""
+
+QUARANTINE_BUNDLES_SQL = SILVER_SQL + """
+, winners AS (SELECT file_name FROM latest)
+SELECT file_name, id AS movie_id, CASE
+    WHEN corrupt THEN 'corrupt'
+    WHEN NOT valid THEN 'missing_key'
+    WHEN file_name NOT IN (SELECT file_name FROM winners) THEN 'superseded'
+    WHEN nn < 10 THEN 'sparse'
+    ELSE 'not_released' END AS reason
+FROM scored
+WHERE corrupt OR NOT valid OR file_name NOT IN (SELECT file_name FROM winners) OR nn < 10
+  OR status IS DISTINCT FROM 'Released'"""
 BUILD_KPI_SQL = SILVER_SQL + "SELECT * FROM kpi"
