@@ -12,11 +12,15 @@ checkpoint folder, so a lost executor costs at most one round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(incidence: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per person: ``component`` = the smallest person id connected to it.
@@ -88,6 +92,7 @@ def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         return deg.select("person_id", F.lit(0.0).alias("rank"))
     ranks = cut_lineage(deg.select("person_id", "w", "k", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
+    rounds = 0
     for _ in range(max_rounds):
         x = ranks.select("person_id", (F.col("rank") / F.col("w")).alias("x"))
         s = inc2.join(x, "person_id").groupBy("movie_id").agg(F.sum("x").alias("s"))
@@ -100,6 +105,8 @@ def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         new = cut_lineage(new)
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
+        rounds += 1
         if delta is not None and delta < tol:
             break
+    log.info("pagerank: %d vertices, %d rounds", n, rounds)
     return ranks.select("person_id", "rank")

@@ -93,18 +93,16 @@ def revenue_box_stats(kpi: DataFrame) -> DataFrame:
     fences = quart.select("is_franchise", (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi_fence"))
     # The flag has at most two values, so the fence table is broadcast.
-    whiskers = (flagged.join(F.broadcast(fences), "is_franchise")
-                .groupBy("is_franchise")
-                .agg(F.min(F.when(F.col("revenue_musd") >= F.col("_lo_fence"),
-                                  F.col("revenue_musd"))).alias("whisker_low"),
-                     F.max(F.when(F.col("revenue_musd") <= F.col("_hi_fence"),
-                                  F.col("revenue_musd"))).alias("whisker_high")))
-    outliers = (flagged.join(F.broadcast(whiskers), "is_franchise")
-                .groupBy("is_franchise")
-                .agg(F.count_if((F.col("revenue_musd") < F.col("whisker_low"))
-                                | (F.col("revenue_musd") > F.col("whisker_high")))
-                     .alias("n_outliers")))
-    return (quart.join(whiskers, "is_franchise").join(outliers, "is_franchise")
+    # Values below the lower whisker are exactly those below the lower fence
+    # (and likewise above), so whiskers and outliers come from one pass.
+    x = F.col("revenue_musd")
+    beyond = (flagged.join(F.broadcast(fences), "is_franchise")
+              .groupBy("is_franchise")
+              .agg(F.min(F.when(x >= F.col("_lo_fence"), x)).alias("whisker_low"),
+                   F.max(F.when(x <= F.col("_hi_fence"), x)).alias("whisker_high"),
+                   F.count_if((x < F.col("_lo_fence")) | (x > F.col("_hi_fence")))
+                   .alias("n_outliers")))
+    return (quart.join(beyond, "is_franchise")
             .select("is_franchise", "n", "q1", "median", "q3", "whisker_low",
                     "whisker_high", "n_outliers")
             .orderBy(F.col("is_franchise").desc()))

@@ -24,21 +24,21 @@ def cast_incidence(bronze: DataFrame) -> DataFrame:
             .where(F.col("person_id").isNotNull()))
 
 
-def approx_distinct_persons_of(bronze: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_persons_of(bronze: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Estimated distinct person ids in all credits (all versions), and in casts only.
 
     HyperLogLog sketches are merged across partitions, so repeated versions
     cost nothing extra and nothing is shuffled but the sketches.
     """
-    people = bronze.where(F.col("credits").isNotNull()).select(F.explode(F.concat(
-        F.transform(F.coalesce(F.col("credits.cast"), F.array()),
-                    lambda e: F.struct(e.getField("id").alias("id"), F.lit(True).alias("c"))),
-        F.transform(F.coalesce(F.col("credits.crew"), F.array()),
-                    lambda e: F.struct(e.getField("id").alias("id"), F.lit(False).alias("c")))
-    )).alias("p"))
+    cast_ids = F.coalesce(F.col("credits.cast.id"), F.array().cast("array<bigint>"))
+    crew_ids = F.coalesce(F.col("credits.crew.id"), F.array().cast("array<bigint>"))
+    people = (bronze.where(F.col("credits").isNotNull())
+              .select(F.posexplode(F.concat(cast_ids, crew_ids)).alias("pos", "id"),
+                      F.array_size(cast_ids).alias("n_cast")))
     return people.agg(
-        F.approx_count_distinct("p.id", rsd).alias("n_persons"),
-        F.approx_count_distinct(F.when(F.col("p.c"), F.col("p.id")), rsd).alias("n_cast_persons"))
+        F.approx_count_distinct("id", rsd).alias("n_persons"),
+        F.approx_count_distinct(F.when(F.col("pos") < F.col("n_cast"), F.col("id")), rsd)
+        .alias("n_cast_persons"))
 
 
 def top_cast_appearances_of(bronze: DataFrame, n: int = 20, min_share: float = 0.01
