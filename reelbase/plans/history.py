@@ -161,9 +161,9 @@ SELECT file_name, movie.id AS id,
 FROM film_bundles WHERE movie.id IS NOT NULL""",
     "person_credit_index": """
 WITH latest AS (
-  SELECT movie.id AS movie_id, arg_max(credits, (fetched_at IS NOT NULL, fetched_at, file_name))
-    AS credits
-  FROM film_bundles WHERE movie.id IS NOT NULL GROUP BY 1
+  SELECT movie.id AS movie_id, credits FROM film_bundles WHERE movie.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY movie.id
+                             ORDER BY fetched_at DESC NULLS LAST, file_name DESC) = 1
 ), c AS (
   SELECT movie_id, unnest(credits."cast") AS e,
     CAST(generate_subscripts(credits."cast", 1) - 1 AS INTEGER) AS position
