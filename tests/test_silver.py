@@ -83,16 +83,17 @@ def test_row_rules(spark):
 
 
 def test_completeness_threshold(spark):
-    # Exactly 10 and exactly 9 non-NULL counted columns.
+    # Non-NULL counted columns: id, title, original_language, popularity, status,
+    # cast, cast_size, director, crew_size = 9; a runtime makes it 10.
     base = dict(genres=None, collection=None, tagline=None, overview=None, budget=0, revenue=0,
-                runtime=0, vote_count=None, vote_average=None, release_date=None, languages=(),
+                vote_count=None, vote_average=None, release_date=None, languages=(),
                 countries=(), companies=(), poster_path=None)
-    ten = movie(id=1, **base)   # id, title, language, popularity, poster? (counted below)
-    rows = [("a", ten, credits(cast=("A",)), 1)]
-    cols = movie_columns(bronze(spark, rows))
-    n = cols.select(S.non_null_count(S.COMPLETENESS_COLUMNS).alias("n")).first()["n"]
-    kept = S.silver_from_bronze(bronze(spark, rows)).count()
-    assert kept == (1 if n >= 10 else 0)
+    rows = [("nine", movie(id=9, runtime=0, **base), credits(cast=("A",)), 1),
+            ("ten", movie(id=10, runtime=100, **base), credits(cast=("A",)), 1)]
+    counts = {r["id"]: r["n"] for r in movie_columns(bronze(spark, rows)).select(
+        "id", S.non_null_count(S.COMPLETENESS_COLUMNS).alias("n")).collect()}
+    assert counts == {9: 9, 10: 10}
+    assert sorted(silver_rows(spark, rows)) == [10]
 
 
 def test_latest_version_wins_and_late_rows_lose(spark):
