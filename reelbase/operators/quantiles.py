@@ -24,8 +24,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelbase.session import cut_lineage
+
 SKETCH_ACCURACY = 10_000
 
+# Largest bounds table (groups x quantiles) that is broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
                     accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -42,6 +47,11 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         F.percentile_approx("_x", lo_p, accuracy).alias("_lo"),
         F.percentile_approx("_x", hi_p, accuracy).alias("_hi"),
         F.min("_x").alias("_min"), F.max("_x").alias("_max"))
+    # One row per group: materialise it and count, so the bounds table is
+    # broadcast only when its size is known to be small. Few, huge groups are
+    # exactly the case where a shuffle join would put a group in one task.
+    sketch = cut_lineage(sketch)
+    small_bounds = sketch.count() * len(probs) <= BROADCAST_MAX_ROWS
     # One row per (group, quantile): the window and the two wanted positions.
     # When the group is small enough for the sketch to be exact, the window is
     # widened to the whole value range, which is still exact and cheap.
@@ -63,10 +73,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         "k0": F.floor("pos").cast("bigint"),
         "k1": F.ceil("pos").cast("bigint"),
     })
-    # The bounds table has one row per group and quantile; it is joined on
-    # the group key, so Spark broadcasts it while it is small and shuffles
-    # otherwise.
-    tagged = vals.join(bounds.select(group, "qi", "lo", "hi"), group)
+    narrow = bounds.select(group, "qi", "lo", "hi")
+    tagged = vals.join(F.broadcast(narrow) if small_bounds else narrow, group)
     below = (tagged.groupBy(group, "qi")
              .agg(F.count_if(F.col("_x") < F.col("lo")).alias("below")))
     window = (tagged.where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))

@@ -54,9 +54,14 @@ def silver_from_bronze(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     cols = movie_columns(bronze, cast_top_n)
     if profile is not None:
         cols = cols.observe(profile, *null_counts(cols), F.count(F.lit(1)).alias("n_rows"))
-    latest = latest_per_key(drop_invalid_keys(cols))
-    kept = released_only(min_completeness(latest, MIN_NON_NULL))
-    return order_columns(kept, SILVER_COLUMNS)
+    # The completeness and status rules judge the latest version, but both are
+    # properties of a single row: evaluating them before the shuffle lets the
+    # version pick carry one flag instead of the three raw rule columns.
+    keep = (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL) & (F.col("status") == "Released")
+    flagged = drop_invalid_keys(cols).select(
+        *SILVER_COLUMNS, "fetched_at", "file_name", F.coalesce(keep, F.lit(False)).alias("_keep"))
+    latest = latest_per_key(flagged)
+    return order_columns(latest.where(F.col("_keep")), SILVER_COLUMNS)
 
 
 def kpi_from_silver(silver: DataFrame) -> DataFrame:
