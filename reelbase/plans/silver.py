@@ -18,10 +18,8 @@ from reelbase.operators.cleaning import (
     drop_invalid_keys,
     has_valid_key,
     latest_per_key,
-    min_completeness,
     non_null_count,
     order_columns,
-    released_only,
 )
 from reelbase.operators.metrics import profit_roi
 from reelbase.operators.nested import DEFAULT_CAST_TOP_N, movie_columns
