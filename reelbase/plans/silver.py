@@ -68,14 +68,39 @@ def kpi_from_silver(silver: DataFrame) -> DataFrame:
     return profit_roi(silver).select(*KPI_COLUMNS)
 
 
+# Session setting naming a stored KPI table (written by ``build_kpi``). When
+# set, Silver and KPI reads use it instead of rebuilding from Bronze, so each
+# Gold job scans only the Parquet columns it needs.
+STORED_KPI_CONF = "spark.reelbase.storedKpiPath"
+
+
+def use_stored_kpi(spark: SparkSession, path: str | None) -> None:
+    """Point Gold jobs at a stored KPI table (``None`` returns to rebuilding)."""
+    if path:
+        spark.conf.set(STORED_KPI_CONF, path)
+    else:
+        spark.conf.unset(STORED_KPI_CONF)
+
+
+def _stored_kpi(spark: SparkSession) -> DataFrame | None:
+    path = spark.conf.get(STORED_KPI_CONF, None)
+    return spark.read.parquet(path).select(*KPI_COLUMNS) if path else None
+
+
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver over the stored Bronze table (lazy)."""
+    """Silver over the stored Bronze table (lazy), or the stored KPI table's Silver columns."""
+    stored = _stored_kpi(spark)
+    if stored is not None:
+        return stored.select(*SILVER_COLUMNS)
     return silver_from_bronze(tables.bronze(spark, data_dir))
 
 
 def kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The KPI table over the stored Bronze table (lazy)."""
-    return kpi_from_silver(silver(spark, data_dir))
+    """The KPI table over the stored Bronze table (lazy), or the stored KPI table."""
+    stored = _stored_kpi(spark)
+    if stored is not None:
+        return stored
+    return kpi_from_silver(silver_from_bronze(tables.bronze(spark, data_dir)))
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
@@ -102,7 +127,8 @@ def build_silver(spark: SparkSession, data_dir: str, out_path: str | None = None
 def build_kpi(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Build the KPI table, store it for reuse by Gold results and return it."""
     path = out_path or work_dir(spark, "kpi")
-    return write_table(kpi(spark, data_dir), path)
+    built = kpi_from_silver(silver_from_bronze(tables.bronze(spark, data_dir)))
+    return write_table(built, path)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,3 +70,19 @@ def test_approx_roi_quantiles_within_one_percent(spark, sf01):
             target = math.ceil(q * n)
             lo, hi = max(1, target - tol), min(n, target + tol)
             assert r[col] in vals[lo - 1:hi]
+
+
+def test_gold_over_stored_kpi_matches(spark, sf01, tmp_path):
+    from reelbase.plans.silver import build_kpi, use_stored_kpi
+    stored = build_kpi(spark, sf01, str(tmp_path / "kpi"))
+    use_stored_kpi(spark, str(tmp_path / "kpi"))
+    try:
+        for name in ["highest_roi", "genre_counts", "franchise_leaderboard"]:
+            assert_same(getattr(gold, name)(spark, sf01),
+                        getattr(gold_sql, name.upper() + "_SQL"), sf01)
+        p = gold.highest_roi(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+        schema = p.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+        assert "overview" not in schema and "roi" in schema
+    finally:
+        use_stored_kpi(spark, None)
+    assert stored.count() > 0
