@@ -21,7 +21,7 @@ from reelbase.operators.cleaning import (
 )
 from reelbase.operators.nested import movie_columns
 from reelbase.plans.silver import MIN_NON_NULL
-from reelbase.schemas import COMPLETENESS_COLUMNS, SILVER_COLUMNS
+from reelbase.schemas import COMPLETENESS_COLUMNS, SILVER_COLUMNS, SILVER_DDL
 from reelbase.sources.keyed import KeyedTable
 
 
@@ -43,4 +43,6 @@ class SilverTable:
 
     def read(self) -> DataFrame:
         """The current Silver rows, in the Silver column order."""
+        if not self.table.exists():
+            return self.spark.createDataFrame([], SILVER_DDL)
         return self.table.read().where(F.col("in_silver")).select(*SILVER_COLUMNS)

@@ -48,7 +48,8 @@ def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242
         run_hourly_stream,
     )
     root = work_dir(spark, "stream_hourly_fetches")
-    sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"], 16)
+    sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"], 16,
+                      schema="window_start timestamp, movie_id bigint, n bigint")
     counts = hourly_counts_stream(bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE)))
     run_hourly_stream(counts, sink, f"{root}/checkpoint").awaitTermination()
     return hourly_summary(sink.read(), hot_id)

@@ -34,16 +34,22 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
 class KeyedTable:
     """A Parquet table at ``path`` with one row per ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = 64,
+                 schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.n_buckets = n_buckets
+        self.schema = schema  # DDL of the rows, used to read a table not yet written
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        if not self.exists():
+            if self.schema is None:
+                raise ValueError(f"keyed table {self.path} has not been written yet")
+            return self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(self.path).drop(BUCKET)
 
     def read_buckets(self, buckets: DataFrame) -> DataFrame:
@@ -62,9 +68,13 @@ class KeyedTable:
         stored one. Returns the merged rows of the touched buckets
         (materialised), which callers may use to update derived tables.
         """
+        exists = self.exists()
+        if not exists and incoming.isEmpty():
+            # Nothing to store yet (for example a no-data micro-batch).
+            return incoming
         inc = (incoming.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets))
                .withColumn("_src", F.lit(1)))
-        if self.exists():
+        if exists:
             touched = inc.select(BUCKET).distinct()
             # At most n_buckets rows: a bounded broadcast.
             current = self.read_buckets(F.broadcast(touched)).withColumn("_src", F.lit(0))

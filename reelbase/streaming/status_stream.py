@@ -26,7 +26,8 @@ class StatusTracker:
         self.ids = requested_ids(requests)
         self.landed = landed_ids(bronze).select("movie_id", F.lit(True).alias("_landed"))
         self.replies = KeyedTable(spark, f"{root}/deciding_replies", ["movie_id"], n_buckets)
-        self.status = KeyedTable(spark, f"{root}/status", ["movie_id"], n_buckets)
+        self.status = KeyedTable(spark, f"{root}/status", ["movie_id"], n_buckets,
+                                 schema="movie_id bigint, status string")
 
     def start(self) -> None:
         """Status of every requested id before any reply: landed or error."""

@@ -81,3 +81,17 @@ def test_hourly_stream_counts_late_rows(spark, sf01, tmp_path):
                  F.count_distinct("movie.id").alias("n_movies"),
                  F.count_if(F.col("movie.id") == 4242).alias("n_hot")))
     assert _same(got, want)
+
+
+def test_empty_merges_and_reads(spark, tmp_path):
+    from reelbase.schemas import BRONZE_SCHEMA
+    table = SilverTable(spark, str(tmp_path / "s"), n_buckets=2)
+    assert table.read().count() == 0
+    table.merge_bronze(spark.createDataFrame([], BRONZE_SCHEMA))
+    assert table.read().count() == 0
+    sink = KeyedTable(spark, str(tmp_path / "k"), ["k"], 2, schema="k bigint, v bigint")
+    sink.merge(spark.createDataFrame([], "k bigint, v bigint"))
+    assert sink.read().count() == 0
+    sink.merge(spark.createDataFrame([(1, 5)], "k bigint, v bigint"))
+    sink.merge(spark.createDataFrame([], "k bigint, v bigint"))
+    assert [tuple(r) for r in sink.read().collect()] == [(1, 5)]
