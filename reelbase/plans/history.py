@@ -114,27 +114,30 @@ def person_credit_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(clustered, work_dir(spark, "person_credit_index"))
 
 
-HISTORY_SQL = {
-    "latest_bundle_per_movie": """
+# DuckDB statements of the history results.
+LATEST_BUNDLE_PER_MOVIE_SQL = """
 SELECT movie.id AS movie_id, arg_max(file_name, (fetched_at IS NOT NULL, fetched_at, file_name))
     AS file_name,
   arg_max(fetched_at, (fetched_at IS NOT NULL, fetched_at, file_name)) AS fetched_at,
   count(*) AS n_versions
-FROM film_bundles WHERE movie.id IS NOT NULL GROUP BY 1""",
-    "stale_movies": """
+FROM film_bundles WHERE movie.id IS NOT NULL GROUP BY 1"""
+
+STALE_MOVIES_SQL = """
 WITH now AS (SELECT max(fetched_at) AS t FROM film_bundles)
 SELECT movie.id AS movie_id, max(fetched_at) AS last_fetched_at,
   CAST(floor((any_value(now.t) - max(fetched_at)) / 86400) AS BIGINT) AS age_days
 FROM film_bundles, now WHERE movie.id IS NOT NULL AND fetched_at IS NOT NULL
-GROUP BY 1 HAVING max(fetched_at) <= any_value(now.t) - 180 * 86400""",
-    "bundle_version_history": """
+GROUP BY 1 HAVING max(fetched_at) <= any_value(now.t) - 180 * 86400"""
+
+BUNDLE_VERSION_HISTORY_SQL = """
 SELECT movie.id AS movie_id,
   CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from,
   lead(fetched_at) OVER w AS valid_to, movie.vote_count AS vote_count,
   movie.popularity AS popularity, movie.status AS status
 FROM film_bundles WHERE movie.id IS NOT NULL AND fetched_at IS NOT NULL
-WINDOW w AS (PARTITION BY movie.id ORDER BY fetched_at, file_name)""",
-    "movie_vote_growth": """
+WINDOW w AS (PARTITION BY movie.id ORDER BY fetched_at, file_name)"""
+
+MOVIE_VOTE_GROWTH_SQL = """
 WITH v AS (SELECT movie.id AS movie_id, * FROM film_bundles
            WHERE movie.id IS NOT NULL AND fetched_at IS NOT NULL),
 g AS (
@@ -147,8 +150,9 @@ g AS (
 SELECT movie_id, t[1] AS first_fetched_at, t[-1] AS last_fetched_at, vc[-1] - vc[1] AS vote_gain,
   CASE WHEN p[1] <> 0 THEN p[-1] / p[1] END AS popularity_ratio,
   s[1] IS DISTINCT FROM s[-1] AS status_changed
-FROM g WHERE n >= 2""",
-    "credit_features": """
+FROM g WHERE n >= 2"""
+
+CREDIT_FEATURES_SQL = """
 SELECT file_name, movie.id AS id,
   CASE WHEN trim(list_filter(credits.crew, lambda x: x.job = 'Director')[1].name, ' ') <> ''
     THEN list_filter(credits.crew, lambda x: x.job = 'Director')[1].name END AS director,
@@ -158,8 +162,9 @@ SELECT file_name, movie.id AS id,
       lambda x: x IS NOT NULL), '|') END AS "cast",
   CAST(len(credits."cast") AS INTEGER) AS cast_size,
   CAST(len(credits.crew) AS INTEGER) AS crew_size
-FROM film_bundles WHERE movie.id IS NOT NULL""",
-    "person_credit_index": """
+FROM film_bundles WHERE movie.id IS NOT NULL"""
+
+PERSON_CREDIT_INDEX_SQL = """
 WITH latest AS (
   SELECT movie.id AS movie_id, credits FROM film_bundles WHERE movie.id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY movie.id
@@ -176,5 +181,4 @@ WITH latest AS (
 SELECT movie_id, 'cast' AS role, position, e.id AS person_id, e.name AS name, 'Actor' AS job,
   e."character" AS "character", e."order" AS cast_order FROM c
 UNION ALL
-SELECT movie_id, 'crew', position, e.id, e.name, e.job, NULL, NULL FROM r""",
-}
+SELECT movie_id, 'crew', position, e.id, e.name, e.job, NULL, NULL FROM r"""

@@ -52,7 +52,7 @@ def silver_from_bronze(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     cols = movie_columns(bronze, cast_top_n)
     if profile is not None:
         cols = cols.observe(profile, *null_counts(cols), F.count(F.lit(1)).alias("n_rows"))
-    # The completeness and status rules judge the latest version, but both are
+    # The completeness and status rules apply to the latest version, but both are
     # properties of a single row: evaluating them before the shuffle lets the
     # version pick carry one flag instead of the three raw rule columns.
     keep = (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL) & (F.col("status") == "Released")

@@ -11,15 +11,23 @@ from reelbase.plans import history
 from tests.helpers import assert_same
 
 
-@pytest.mark.parametrize("name", sorted(history.HISTORY_SQL))
+NAMES = ["latest_bundle_per_movie", "stale_movies", "bundle_version_history",
+         "movie_vote_growth", "credit_features", "person_credit_index"]
+
+
+def sql_of(name):
+    return getattr(history, name.upper() + "_SQL")
+
+
+@pytest.mark.parametrize("name", NAMES)
 def test_history_matches_sql(spark, sf01, name):
-    assert_same(getattr(history, name)(spark, sf01), history.HISTORY_SQL[name], sf01)
+    assert_same(getattr(history, name)(spark, sf01), sql_of(name), sf01)
 
 
 @pytest.mark.parametrize("name", ["bundle_version_history", "latest_bundle_per_movie",
                                   "movie_vote_growth"])
 def test_history_on_odd_rows(spark, odd, name):
-    assert_same(getattr(history, name)(spark, odd), history.HISTORY_SQL[name], odd)
+    assert_same(getattr(history, name)(spark, odd), sql_of(name), odd)
 
 
 def test_sequence_matches_window_on_a_hot_key(spark):
