@@ -337,3 +337,18 @@ def export_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "rankings")
     stored = build_kpi(spark, data_dir, f"{root}/kpi")
     return export_rankings_to(spark, stored, f"{root}/csv")
+
+
+def similar_movies_of(silver_df: DataFrame, k: int = 5,
+                      max_light_df: int | None = None) -> DataFrame:
+    """The ``k`` most similar movies by Jaccard over genre and cast tokens."""
+    from reelbase.operators.similarity import top_k_jaccard
+    genres = F.transform(distinct_tokens("genres", non_empty=True), lambda t: F.concat(F.lit("g:"), t))
+    cast = F.transform(distinct_tokens("cast", non_empty=True), lambda t: F.concat(F.lit("c:"), t))
+    items = silver_df.select("id", F.concat(genres, cast).alias("tokens"))
+    return top_k_jaccard(items, "id", "tokens", k, max_light_df)
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each Silver movie, the five most similar others by shared genres and cast."""
+    return similar_movies_of(silver(spark, data_dir))
