@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.operators.cleaning import (
-    drop_invalid_keys,
-    latest_per_key,
-    non_null_count,
-    version_order,
-)
+from reelbase.operators.cleaning import drop_invalid_keys, non_null_count, version_order
 from reelbase.operators.nested import movie_columns
 from reelbase.plans.silver import MIN_NON_NULL
 from reelbase.schemas import COMPLETENESS_COLUMNS, SILVER_COLUMNS, SILVER_DDL
@@ -34,7 +29,9 @@ class SilverTable:
 
     def merge_bronze(self, bronze_rows: DataFrame) -> None:
         """Merge Bronze rows (file_name, movie, credits, fetched_at) into Silver."""
-        versions = latest_per_key(drop_invalid_keys(movie_columns(bronze_rows)))
+        # The keyed merge keeps the latest version per id among the stored row
+        # and all incoming ones, so the batch needs no separate pick.
+        versions = drop_invalid_keys(movie_columns(bronze_rows))
         flagged = versions.withColumn(
             "in_silver",
             (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL)

@@ -69,9 +69,6 @@ class KeyedTable:
         (materialised), which callers may use to update derived tables.
         """
         exists = self.exists()
-        if not exists and incoming.isEmpty():
-            # Nothing to store yet (for example a no-data micro-batch).
-            return incoming
         inc = (incoming.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets))
                .withColumn("_src", F.lit(1)))
         if exists:
@@ -83,5 +80,8 @@ class KeyedTable:
             union = inc
         rank = F.col("_src") if order is None else F.struct(order, F.col("_src"))
         merged = cut_lineage(latest_by(union, self.keys + [BUCKET], rank).drop("_src"))
+        if not exists and merged.isEmpty():
+            # Nothing to store yet (for example a no-data micro-batch).
+            return merged
         self.overwrite_buckets(merged)
         return merged
