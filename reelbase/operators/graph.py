@@ -6,8 +6,9 @@ incidence table (one row per movie and person), so work grows with the
 number of credits, not with the square of cast sizes, and a very frequent
 person is just a hot join key that adaptive execution splits.
 
-Iterative measures cut their lineage every round through the shared
-checkpoint folder, so a lost executor costs at most one round.
+Iterative measures materialise the incidence table once and cut their
+lineage every round through the shared checkpoint folder, so a lost executor
+costs at most one round.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def connected_components(incidence: DataFrame, max_rounds: int = 100) -> DataFra
     the smallest label of its cast, a person the smallest label of its
     movies; rounds stop when no label changes.
     """
-    inc = incidence.select("movie_id", "person_id").distinct()
+    # Every round reads the incidence table: materialise it once.
+    inc = cut_lineage(incidence.select("movie_id", "person_id").distinct())
     labels = cut_lineage(inc.select("person_id").distinct()
                          .withColumn("component", F.col("person_id")))
     for _ in range(max_rounds):
@@ -55,7 +57,7 @@ def hops_from(incidence: DataFrame, source: int, max_rounds: int = 1000) -> Data
     their casts and keeps persons not seen before. Empty when ``source`` is
     not in any cast.
     """
-    inc = incidence.select("movie_id", "person_id").distinct()
+    inc = cut_lineage(incidence.select("movie_id", "person_id").distinct())
     frontier = inc.where(F.col("person_id") == source).select("person_id").distinct()
     frontier = cut_lineage(frontier.withColumn("hops", F.lit(0)))
     visited = frontier

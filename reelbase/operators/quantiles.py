@@ -38,7 +38,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
 
     NULL values are ignored; groups without values are absent.
     """
-    vals = df.where(F.col(value).isNotNull()).select(group, F.col(value).alias("_x"))
+    # The values are read twice (sketch, then selection): materialise them once.
+    vals = cut_lineage(df.where(F.col(value).isNotNull()).select(group, F.col(value).alias("_x")))
     margin = 3.0 / accuracy
     lo_p = [max(0.0, p - margin) for p in probs]
     hi_p = [min(1.0, p + margin) for p in probs]

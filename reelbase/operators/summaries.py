@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelbase.operators.profiling import distinct_tokens
 from reelbase.operators.quantiles import exact_quantiles
+from reelbase.session import cut_lineage
 
 
 def sum_or_zero(c: str) -> Column:
@@ -84,8 +85,10 @@ def revenue_box_stats(kpi: DataFrame) -> DataFrame:
     Quartiles interpolate between order statistics; whiskers are the
     furthest values within 1.5 IQR of the box; outliers lie beyond them.
     """
-    flagged = kpi.select(F.col("belongs_to_collection").isNotNull().alias("is_franchise"),
-                         "revenue_musd").where(F.col("revenue_musd").isNotNull())
+    # Read by the quartile and the whisker passes: materialise the two columns once.
+    flagged = cut_lineage(
+        kpi.select(F.col("belongs_to_collection").isNotNull().alias("is_franchise"),
+                   "revenue_musd").where(F.col("revenue_musd").isNotNull()))
     quart = exact_quantiles(flagged, "is_franchise", "revenue_musd", [0.25, 0.5, 0.75])
     quart = quart.select("is_franchise", "n", F.col("q0").alias("q1"),
                          F.col("q1").alias("median"), F.col("q2").alias("q3"))
@@ -244,8 +247,9 @@ def franchise_timeline(kpi: DataFrame) -> DataFrame:
 
 def decade_genre_share(silver: DataFrame) -> DataFrame:
     """Share of each genre among the movies of each release decade."""
-    dated = silver.where(F.col("release_date").isNotNull()).select(
-        (F.year("release_date") - F.year("release_date") % 10).alias("decade"), "genres")
+    # Read by both counts below: materialise the two narrow columns once.
+    dated = cut_lineage(silver.where(F.col("release_date").isNotNull()).select(
+        (F.year("release_date") - F.year("release_date") % 10).alias("decade"), "genres"))
     per_decade = dated.groupBy("decade").agg(F.count(F.lit(1)).alias("n_decade"))
     per_genre = (dated.select("decade", F.explode(distinct_tokens("genres")).alias("genre"))
                  .groupBy("decade", "genre").agg(F.count(F.lit(1)).alias("n_movies")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import graph
+from reelbase.session import cut_lineage
 from reelbase.sources import tables
 
 
@@ -51,10 +52,12 @@ def top_cast_appearances_of(bronze: DataFrame, n: int = 20, min_share: float = 0
     """
     entries = (bronze.where(F.col("credits").isNotNull())
                .select(F.explode("credits.cast.id").alias("person_id")))
-    total = entries.count()
-    counts = (entries.where(F.col("person_id").isNotNull()).groupBy("person_id")
-              .agg(F.count(F.lit(1)).alias("est_count")))
-    return (counts.where(F.col("est_count") > F.lit(min_share * total))
+    # One pass over Bronze: counts per person (NULL ids as one group), then
+    # the total from that small table.
+    counts = cut_lineage(entries.groupBy("person_id").agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
+    return (counts.where(F.col("person_id").isNotNull()
+                         & (F.col("est_count") > F.lit(min_share * total)))
             .orderBy(F.col("est_count").desc(), "person_id").limit(n))
 
 
