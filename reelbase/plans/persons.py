@@ -18,10 +18,15 @@ def latest_credits(bronze: DataFrame) -> DataFrame:
 
 
 def cast_incidence(bronze: DataFrame) -> DataFrame:
-    """(movie_id, person_id): the distinct non-NULL cast ids of each movie's latest credits."""
-    return (latest_credits(bronze)
-            .select("movie_id", F.explode(F.array_distinct(F.col("credits.cast.id")))
-                    .alias("person_id"))
+    """(movie_id, person_id): the distinct non-NULL cast ids of each movie's latest credits.
+
+    Only the cast ids travel through the version pick, not whole credits.
+    """
+    latest = (bronze.where(F.col("movie.id").isNotNull() & F.col("credits").isNotNull())
+              .groupBy(F.col("movie.id").alias("movie_id"))
+              .agg(F.max_by(F.col("credits.cast.id"), F.struct("fetched_at", "file_name"))
+                   .alias("ids")))
+    return (latest.select("movie_id", F.explode(F.array_distinct("ids")).alias("person_id"))
             .where(F.col("person_id").isNotNull()))
 
 

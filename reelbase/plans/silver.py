@@ -24,7 +24,7 @@ from reelbase.operators.cleaning import (
 from reelbase.operators.metrics import profit_roi
 from reelbase.operators.nested import DEFAULT_CAST_TOP_N, movie_columns
 from reelbase.schemas import COMPLETENESS_COLUMNS, KPI_COLUMNS, SILVER_COLUMNS
-from reelbase.session import work_dir
+from reelbase.session import cut_lineage, work_dir
 from reelbase.sources import tables
 
 log = logging.getLogger(__name__)
@@ -165,17 +165,24 @@ def quarantine_from_bronze(bronze: DataFrame) -> DataFrame:
     movie id never concentrates a join partition.
     """
     cols = movie_columns(bronze, keep=[F.col("movie").isNull().alias("_corrupt")])
-    valid = has_valid_key()
-    winners = (cols.where(valid).groupBy("id")
+    # Every rule is decided per row first, so only narrow flags travel; the
+    # flags are materialised because both the version pick and the match
+    # below read them.
+    flags = cut_lineage(cols.select(
+        "file_name", "id", "fetched_at", "_corrupt",
+        F.coalesce(has_valid_key(), F.lit(False)).alias("_valid"),
+        (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL).alias("_dense"),
+        F.coalesce(F.col("status") == "Released", F.lit(False)).alias("_released")))
+    winners = (flags.where(F.col("_valid")).groupBy("id")
                .agg(F.max_by("file_name", F.struct("fetched_at", "file_name"))
                     .alias("file_name"))
                .select("file_name", F.lit(True).alias("_latest")))
-    marked = cols.join(winners, "file_name", "left")
+    marked = flags.join(winners, "file_name", "left")
     reason = (F.when(F.col("_corrupt"), "corrupt")
-              .when(~valid | valid.isNull(), "missing_key")
+              .when(~F.col("_valid"), "missing_key")
               .when(F.col("_latest").isNull(), "superseded")
-              .when(non_null_count(COMPLETENESS_COLUMNS) < MIN_NON_NULL, "sparse")
-              .when(F.coalesce(F.col("status") != "Released", F.lit(True)), "not_released"))
+              .when(~F.col("_dense"), "sparse")
+              .when(~F.col("_released"), "not_released"))
     return (marked.select("file_name", F.col("id").alias("movie_id"), reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 
