@@ -10,13 +10,6 @@ from reelbase.session import cut_lineage
 from reelbase.sources import tables
 
 
-def latest_credits(bronze: DataFrame) -> DataFrame:
-    """Per movie id, the credits of its latest bundle that has credits."""
-    return (bronze.where(F.col("movie.id").isNotNull() & F.col("credits").isNotNull())
-            .groupBy(F.col("movie.id").alias("movie_id"))
-            .agg(F.max_by("credits", F.struct("fetched_at", "file_name")).alias("credits")))
-
-
 def cast_incidence(bronze: DataFrame) -> DataFrame:
     """(movie_id, person_id): the distinct non-NULL cast ids of each movie's latest credits.
 
