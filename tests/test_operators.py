@@ -92,3 +92,22 @@ def test_read_bundles_json_lines_and_documents(spark, tmp_path):
     (tmp_path / "empty" / "x.json").write_text("")
     with pytest.raises(ValueError, match="empty"):
         landing.read_bundles(spark, str(tmp_path / "empty"))
+
+
+def test_csv_round_trip_keeps_commas_quotes_and_nulls(spark, tmp_path):
+    import duckdb
+
+    from reelbase.sources.sinks import read_csv, write_csv
+    # Made-up titles for the test.
+    rows = [('Heat, "Reprise"', 1.5, None), ("", 2.0, 3.0), (None, None, 4.0)]
+    df = spark.createDataFrame(rows, "title string, a double, b double")
+    path = str(tmp_path / "out")
+    write_csv(df, path)
+    parts = [p for p in (tmp_path / "out").iterdir() if p.name.startswith("part-")]
+    assert len(parts) == 1 and parts[0].read_text().splitlines()[0] == "title,a,b"
+    back = read_csv(spark, path, "title string, a double, b double").collect()
+    assert sorted(map(repr, (tuple(r) for r in back))) == sorted(
+        map(repr, [('Heat, "Reprise"', 1.5, None), ("", 2.0, 3.0), (None, None, 4.0)]))
+    got = duckdb.sql(f"SELECT title FROM read_csv('{parts[0]}', escape='\\', header=true) "
+                     "WHERE a = 1.5").fetchall()
+    assert got == [('Heat, "Reprise"',)]
