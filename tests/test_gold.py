@@ -86,3 +86,20 @@ def test_gold_over_stored_kpi_matches(spark, sf01, tmp_path):
     finally:
         use_stored_kpi(spark, None)
     assert stored.count() > 0
+
+
+def test_export_rankings_read_back_equals_rankings(spark, sf01, tmp_path):
+    from reelbase.plans.silver import kpi
+    from reelbase.sources.sinks import read_csv
+    k = kpi(spark, sf01)
+    counts = {r["path"]: r["n_rows"]
+              for r in gold.export_rankings_to(spark, k, str(tmp_path)).collect()}
+    assert len(counts) == 10
+    for name, preset in gold.RANKING_PRESETS.items():
+        want = gold.preset_ranking(k, name)
+        folder = tmp_path / preset[-1]
+        parts = [p for p in folder.iterdir() if p.name.startswith("part-")]
+        assert len(parts) == 1
+        back = read_csv(spark, str(folder), want.schema)
+        assert [tuple(r) for r in back.collect()] == [tuple(r) for r in want.collect()]
+        assert counts[preset[-1]] == len(want.collect())
