@@ -95,3 +95,46 @@ def test_empty_merges_and_reads(spark, tmp_path):
     sink.merge(spark.createDataFrame([(1, 5)], "k bigint, v bigint"))
     sink.merge(spark.createDataFrame([], "k bigint, v bigint"))
     assert [tuple(r) for r in sink.read().collect()] == [(1, 5)]
+
+
+def test_status_stream_restart(spark, sf01, tmp_path):
+    replies = spark.read.parquet(f"{sf01}/api_responses.parquet")
+    requests = spark.read.parquet(f"{sf01}/id_requests.parquet")
+    bronze = spark.read.parquet(f"{sf01}/film_bundles.parquet")
+    src = str(tmp_path / "replies")
+    first, second = replies.randomSplit([0.5, 0.5], seed=3)
+    _chunks(first, src, 2)
+    tracker = StatusTracker(spark, str(tmp_path / "out"), requests, bronze, n_buckets=4)
+    tracker.start()
+    ckpt = str(tmp_path / "ckpt")
+    run_status_stream(parquet_stream(spark, src, replies.schema, 1), tracker, ckpt).awaitTermination()
+    _chunks(second, src, 2)
+    run_status_stream(parquet_stream(spark, src, replies.schema, 1), tracker, ckpt).awaitTermination()
+    assert _same(tracker.read(), ingest_status_of(requests, replies, bronze))
+
+
+def test_hourly_stream_counts_a_row_44_days_late(spark, tmp_path):
+    from reelbase.schemas import BRONZE_SCHEMA
+    day = 86400
+    t0 = 1_700_000_000 - 1_700_000_000 % 3600
+
+    def rows(*pairs):
+        return spark.createDataFrame(
+            [{"file_name": f"f{t}-{m}", "movie": {"id": m, "title": "x"}, "credits": None,
+              "fetched_at": t} for t, m in pairs], BRONZE_SCHEMA)
+    src = str(tmp_path / "bronze")
+    sink = KeyedTable(spark, str(tmp_path / "sink"), ["window_start", "movie_id"], 2,
+                      schema="window_start timestamp, movie_id bigint, n bigint")
+    ckpt = str(tmp_path / "ckpt")
+    # Made-up fetches: the second batch carries one row 44 days behind the newest.
+    rows((t0, 1), (t0 + 100 * day, 2)).coalesce(1).write.mode("append").parquet(src)
+    counts = hourly_counts_stream(bronze_stream(spark, src, 1))
+    run_hourly_stream(counts, sink, ckpt).awaitTermination()
+    rows((t0 + 56 * day, 3), (t0 + 100 * day + 60, 4242)).coalesce(1).write.mode(
+        "append").parquet(src)
+    counts = hourly_counts_stream(bronze_stream(spark, src, 1))
+    run_hourly_stream(counts, sink, ckpt).awaitTermination()
+    got = {r["n_fetches"]: r for r in hourly_summary(sink.read()).collect()}
+    total = sum(r["n_fetches"] for r in hourly_summary(sink.read()).collect())
+    assert total == 4
+    assert any(r["n_hot"] == 1 for r in got.values())
