@@ -1,6 +1,5 @@
 """Column expressions on hand-written rows, including odd ones."""
 
-from pyspark.sql import functions as F
 
 from reelbase.functions.columns import (
     blank_to_null,
@@ -62,4 +61,3 @@ def test_expressions_are_jvm_side(spark):
     plan = df.select(token_match(split_tokens("s"), "a"), blank_to_null("s"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelbase.operators.similarity import top_k_jaccard
 from reelbase.plans import gold
@@ -60,4 +59,3 @@ def test_similar_movies_match_brute_force(spark, sf01):
             sets[r["id"]] = s
     got = spark_result(gold.similar_movies(spark, sf01))
     assert_same(got, brute(sets, 5))
-    assert F is not None
