@@ -23,31 +23,49 @@ from reelbase.session import cut_lineage
 log = logging.getLogger(__name__)
 
 
-def connected_components(incidence: DataFrame, max_rounds: int = 100) -> DataFrame:
+def edge_components(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``edges`` (a, b): the smallest node it is connected to.
+
+    Alternating star steps: each node first hands its larger neighbours, then
+    its smaller ones, over to the smallest node around it. Both keep all
+    connections, and even long chains shrink to stars in a few rounds, until
+    every node hangs on its component's smallest one.
+    """
+    def state(links: DataFrame):
+        return links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+    # Links point from the larger node to the smaller.
+    links = cut_lineage(edges.where(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = state(links)
+    while True:
+        around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        smallest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = (links.select(F.col("b").alias("a"), F.col("a").alias("v")).join(smallest, "a")
+                 .select(F.col("v").alias("a"), F.col("m").alias("b"))).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = (large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+                 .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
+        links = cut_lineage(small)
+        after = state(links)
+        if after == before:
+            break
+        before = after
+    loops = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
+    return (loops.join(links.select(F.col("a").alias("node"), "b"), "node", "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
+
+
+def connected_components(incidence: DataFrame) -> DataFrame:
     """Per person: ``component`` = the smallest person id connected to it.
 
-    Min-label propagation on the bipartite movie-person graph: a movie takes
-    the smallest label of its cast, a person the smallest label of its
-    movies; rounds stop when no label changes.
+    Every cast is linked through its smallest person, which connects the
+    same persons as all pairs inside the cast would.
     """
-    # Every round reads the incidence table: materialise it once.
     inc = cut_lineage(incidence.select("movie_id", "person_id").distinct())
-    labels = cut_lineage(inc.select("person_id").distinct()
-                         .withColumn("component", F.col("person_id")))
-    for _ in range(max_rounds):
-        movie_min = (inc.join(labels, "person_id")
-                     .groupBy("movie_id").agg(F.min("component").alias("m")))
-        proposed = (inc.join(movie_min, "movie_id")
-                    .groupBy("person_id").agg(F.min("m").alias("m")))
-        new = (labels.join(proposed, "person_id", "left")
-               .select("person_id", F.least("component", F.coalesce("m", "component"))
-                       .alias("component"), (F.col("m") < F.col("component")).alias("_chg")))
-        new = cut_lineage(new)
-        changed = new.where(F.col("_chg")).limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    return labels
+    first = inc.groupBy("movie_id").agg(F.min("person_id").alias("b"))
+    links = inc.join(first, "movie_id").select(F.col("person_id").alias("a"), "b")
+    return edge_components(links).withColumnRenamed("node", "person_id")
 
 
 def hops_from(incidence: DataFrame, source: int, max_rounds: int = 1000) -> DataFrame:
