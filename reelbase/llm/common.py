@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelbase.sources.tables import load
 
@@ -41,10 +43,9 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     Batches are cut into slices of a few hundred rows before they become
     Python objects, so memory stays bounded when texts are very long.
     """
-    spark_schema = _struct(schema)
+    spark_schema = StructType.fromDDL(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
         arrow, work = to_arrow_schema(spark_schema), make()
         for batch in batches:
             for at in range(0, batch.num_rows, _SLICE_ROWS):
@@ -57,11 +58,6 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     return df.mapInArrow(run, spark_schema)
 
 
-def _struct(schema: str):
-    from pyspark.sql.types import StructType
-    return schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-
-
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a string column as UTF-8 bytes, NULL as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
