@@ -103,11 +103,19 @@ def find_phrases(texts: list[bytes], phrases: Phrases) -> tuple[list[int], dict[
     return counts, found
 
 
-def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
-    """Merged removal spans of the hit words, in bytes of the UTF-8 text."""
+def removal_spans(text: bytes, hit: np.ndarray) -> list[tuple[int, int]]:
+    """Merged spans of the hit words, as start and end bytes of the UTF-8 text."""
     words = [m.span() for m in _WORD.finditer(text)]
-    breaks = np.flatnonzero(np.diff(hit) > 1) + 1
-    return [{"start": words[run[0]][0], "end": words[run[-1]][1]} for run in np.split(hit, breaks)]
+    runs = np.split(hit, np.flatnonzero(np.diff(hit) > 1) + 1) if len(hit) else []
+    return [(words[run[0]][0], words[run[-1]][1]) for run in runs]
+
+
+def _without(text: bytes, hit: np.ndarray) -> bytes:
+    at, kept = 0, []
+    for start, end in removal_spans(text, hit):
+        kept.append(text[at:start])
+        at = end
+    return b"".join([*kept, text[at:]])
 
 
 _FOUND = "n_words long, hit_words array<int>, items array<string>"
@@ -165,7 +173,7 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_chars: int
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                    item_text_col: str = "text", window: int = WINDOW, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """(row, text, found): each document, its text, and ``found`` with n_words, hit_words and items."""
-    none = F.expr(f"named_struct('n_words', 0L, 'hit_words', array(), 'items', array())").cast(f"struct<{_colons(_FOUND)}>")
+    none = F.expr("named_struct('n_words', 0L, 'hit_words', array(), 'items', array())").cast(f"struct<{_colons(_FOUND)}>")
     out = docs.select(F.struct("*").alias("row"), F.col(text_col).cast("string").alias("text"), none.alias("found"))
     for block in _blocks(benchmark, item_col, item_text_col, block_chars):
         out = _search_block(out, Phrases(block, window))
@@ -185,23 +193,16 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "tex
     @F.pandas_udf("string")
     def cut(texts, hits):
         import pandas as pd
-        out = []
-        for text, hit in zip(texts, hits):
-            raw, at, kept = text.encode(), 0, []
-            for span in _spans(raw, np.asarray(hit)):
-                kept.append(raw[at:span["start"]])
-                at = span["end"]
-            out.append(b"".join([*kept, raw[at:]]).decode())
-        return pd.Series(out, dtype=object)
+        return pd.Series([None if text is None else _without(text.encode(), np.asarray(hit)).decode()
+                          for text, hit in zip(texts, hits)], dtype=object)
 
     found = find_benchmark(docs, benchmark, text_col, **options)
-    clean = F.size("found.hit_words") == 0
-    # Only texts with findings go through the cut.
-    whole = found.where(clean).select("row.*")
-    rest = (found.where(~clean & (F.size("found.hit_words") < F.col("found.n_words")))
-            .select("row", cut("text", "found.hit_words").alias("text")))
-    return whole.unionByName(rest.select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c)
-                                           for c in docs.columns]))
+    n_hit = F.size("found.hit_words")
+    # Texts without findings don't travel to the cut.
+    changed = found.where((n_hit == 0) | (n_hit < F.col("found.n_words"))).select(
+        "row", n_hit.alias("n_hit"), cut(F.when(n_hit > 0, F.col("text")), "found.hit_words").alias("cut"))
+    text = F.when(F.col("n_hit") > 0, F.col("cut")).otherwise(F.col("row")[text_col])
+    return changed.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

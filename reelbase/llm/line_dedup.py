@@ -120,20 +120,35 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, id_col: str = "doc_id", t
                          F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("_n_dropped"))
 
 
-def index_lines(docs: DataFrame, min_docs: int = MIN_DOCS, batches: int = BATCHES) -> LineRuns:
+def index_lines(docs: DataFrame, text_col: str = "text", min_docs: int = MIN_DOCS, batches: int = BATCHES) -> LineRuns:
     """Runs over all ``docs``, taken in as ``batches`` batches after one pass over the texts."""
     spark = docs.sparkSession
     runs = LineRuns(spark, min_docs=min_docs)
     landed = f"{runs.folder}/landed"
     batch = F.pmod(F.spark_partition_id(), F.lit(batches))
     # The scan's partition decides the batch, as files arriving one after the other would.
-    line_keys(docs, {"batch": batch}).select("batch", "key").write.partitionBy("batch").parquet(landed)
+    line_keys(docs, {"batch": batch}, text_col).select("batch", "key").write.partitionBy("batch").parquet(landed)
     stored = spark.read.schema("key binary, batch int").parquet(landed)
     for i in range(batches):
         runs.add(stored.where(F.col("batch") == i).select("key"))
     return runs
 
 
+def strip_boilerplate(docs: DataFrame, max_share: float = 0.25, id_col: str = "doc_id", text_col: str = "text"
+                      ) -> DataFrame:
+    """``docs`` without common lines, where these are at most ``max_share`` of the text.
+
+    Text that is mostly common lines is a copy of other documents rather than a
+    document with boilerplate; it stays whole, for a later step to judge as a whole.
+    """
+    kept = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    cleaned = drop_common_lines(kept, index_lines(docs, text_col), "_id", "_text")
+    whole = F.col("row")[text_col]
+    few = F.char_length("_text") >= (1 - max_share) * F.char_length(whole)
+    text = F.when(few, F.col("_text")).otherwise(whole)
+    return cleaned.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines before and after the removal of lines that at least ten documents hold."""
     docs = documents(spark, data_dir).select("doc_id", "text")

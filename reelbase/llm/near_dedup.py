@@ -293,6 +293,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with only the document of the smallest id from each group."""
+    copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
+    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document."""
     return near_duplicates(documents(spark, data_dir))

@@ -113,6 +113,12 @@ def passes(policy: Policy, ledger_bits: str = "failed_rules") -> Column:
     return F.col(ledger_bits).bitwiseAND(F.lit(policy.mask)) == 0
 
 
+def keep_passing(docs: DataFrame, policy: Policy = PROSE, text_col: str = "text") -> DataFrame:
+    """The documents that a policy keeps, with all their columns."""
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    return quality_ledger(rows, "row", "text").where(passes(policy)).select("row.*")
+
+
 def ablation(ledger: DataFrame, policy: Policy) -> DataFrame:
     """What each rule of a policy costs: all rejected by it, and rejected by it alone.
 
