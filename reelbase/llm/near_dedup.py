@@ -66,17 +66,14 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     """Sorted distinct 64-bit hashes of each text's shingles."""
     import xxhash
 
-    digest, known = xxhash.xxh3_64_intdigest, {}
-    split = [text.lower().split() for text in texts]
-    out = []
-    for words in split:
-        for w in set(words) - known.keys():
-            known[w] = digest(w)
+    digest, out = xxhash.xxh3_64_intdigest, []
+    for text in texts:
+        words = text.lower().split()
         n = len(words)
         if not n:
             out.append(np.empty(0, np.uint64))
             continue
-        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, n)
+        hashes = np.fromiter(map(digest, words), np.uint64, n)
         width = min(SHINGLE, n)
         total = np.zeros(n - width + 1, np.uint64)
         for i in range(width):
@@ -143,105 +140,131 @@ def likely_similarity(equal: np.ndarray, first_larger: np.ndarray, size_a: np.nd
     return at
 
 
-def _forest(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
-    """A spanning forest of the links, by union-find."""
-    parent, kept = list(range(n)), []
+class _Forest:
+    """Union-find over rows; keeps the links that joined two trees."""
 
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
+    def __init__(self, n: int):
+        self.parent, self.links = np.arange(n), []
+
+    def _root(self, x: int) -> int:
+        while self.parent[x] != x:
+            self.parent[x] = self.parent[self.parent[x]]
+            x = int(self.parent[x])
         return x
 
-    for left, right in pairs:
+    def add(self, left: np.ndarray, right: np.ndarray) -> None:
         for a, b in zip(left.tolist(), right.tolist()):
-            ra, rb = root(a), root(b)
+            ra, rb = self._root(a), self._root(b)
             if ra != rb:
-                parent[ra] = rb
-                kept.append((a, b))
-    return kept
+                self.parent[ra] = rb
+                self.links.append((a, b))
+
+    def roots(self) -> np.ndarray:
+        while not np.array_equal(up := self.parent[self.parent], self.parent):
+            self.parent = up
+        return self.parent
+
 
+def _likely_links(values: list[bytes], sizes: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links inside buckets: estimated similarity at most five standard errors below the threshold.
 
-def _likely_links(values: list[bytes], sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Links of a bucket: estimated similarity at most five standard errors below the threshold."""
-    sketch = np.frombuffer(b"".join(values), "<u2").reshape(len(values), REGISTERS).astype(np.int32)
+    All buckets are compared together, rows at distance 1 first, then 2 and so on;
+    pairs that are connected already are left out.
+    """
+    sketch = np.frombuffer(b"".join(values), "<u2").reshape(len(values), REGISTERS)
     least = MIN_SIMILARITY / 100
     least -= 5 * np.sqrt(least * (1 - least) / REGISTERS)
-
-    def pairs():
-        for i in range(len(values) - 1):
-            rest = sketch[i + 1:]
-            equal = (rest == sketch[i]).sum(1)
+    forest, apart = _Forest(len(values)), 1
+    left = np.flatnonzero(group[1:] == group[:-1])
+    while len(left):
+        roots = forest.roots()
+        open_pairs = left[roots[left] != roots[left + apart]]
+        for part in np.split(open_pairs, range(4096, len(open_pairs), 4096)):
+            a, b = sketch[part], sketch[part + apart]
+            equal = (a == b).sum(1)
             near = np.flatnonzero(equal >= least * REGISTERS)
-            if len(near):
-                larger = (sketch[i] > rest[near]).sum(1)
-                likely = likely_similarity(equal[near], larger, np.full(len(near), sizes[i]), sizes[i + 1:][near])
-                near = near[likely >= least]
-                yield np.full(len(near), i), near + i + 1
-
-    return _forest(len(values), pairs())
-
-
-def _exact_links(values: list[bytes], sizes: np.ndarray) -> list[tuple[int, int]]:
-    """Links of a cluster: pairs of sets whose similarity reaches the threshold."""
+            likely = likely_similarity(equal[near], (a[near] > b[near]).sum(1), sizes[part[near]],
+                                       sizes[part[near] + apart])
+            found = part[near[likely >= least]]
+            forest.add(found, found + apart)
+        apart += 1
+        left = left[left + apart < len(group)]
+        left = left[group[left] == group[left + apart]]
+    return forest.links
+
+
+def _exact_links(values: list[bytes], sizes: np.ndarray, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links inside clusters: pairs of sets whose similarity reaches the threshold."""
+    forest = _Forest(len(values))
+    for rows in np.split(np.arange(len(group)), np.flatnonzero(np.diff(group)) + 1):
+        left, right = _similar_pairs(values[rows[0]:rows[-1] + 1], sizes[rows])
+        forest.add(rows[left], rows[right])
+    return forest.links
+
+
+def _similar_pairs(values: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one cluster, from the sizes of all intersections, by matrix products over shared shingles."""
     n = len(values)
     flat = np.frombuffer(b"".join(values), np.uint64)
     owner = np.repeat(np.arange(n), sizes)
     _, shingle, held = np.unique(flat, return_inverse=True, return_counts=True)
     shared = held[shingle] > 1  # the others are in no intersection
-    shingle, owner = np.unique(shingle[shared], return_inverse=True)[1], owner[shared]
-    common = np.zeros((n, n), np.float32)
+    shingle, owner = (np.cumsum(held > 1) - 1)[shingle[shared]], owner[shared]
     order = np.argsort(shingle, kind="stable")
     shingle, owner = shingle[order], owner[order]
-    columns = 1 << 12
-    for start in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, columns):
-        low, high = np.searchsorted(shingle, [start, start + columns])
-        part = np.zeros((n, columns), np.float32)
+    common, top = np.zeros((n, n), np.float32), int(shingle[-1]) + 1 if len(shingle) else 0
+    for start in range(0, top, 4096):
+        low, high = np.searchsorted(shingle, [start, start + 4096])
+        part = np.zeros((n, min(4096, top - start)), np.float32)
         part[owner[low:high], shingle[low:high] - start] = 1
         common += part @ part.T
     union = sizes[:, None] + sizes[None, :] - common
-    left, right = np.nonzero(np.triu(100 * common >= MIN_SIMILARITY * union, 1))
-    return _forest(n, iter([(left, right)]))
+    return np.nonzero(np.triu(100 * common >= MIN_SIMILARITY * union, 1))
 
 
-def _links_in_groups(members: DataFrame, find: Callable) -> DataFrame:
-    """Links (a, b) inside groups; ``members`` has group, node, size and value (bytes).
+def _links_in_groups(members: DataFrame, counts: DataFrame, find: Callable) -> DataFrame:
+    """Links (a, b) inside groups; ``members`` has group, node, size and value (bytes),
+    ``counts`` has the number n of each group's members.
 
     A group of more than BLOCK nodes is dealt into blocks by a hash of the node, and
     each pair of blocks is a group of its own.
     """
-    counts = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     dealt = (members.join(counts, "group").withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
-                     "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+             .select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                      "node", "size", "value"))
-    keys = ["part", "group", "i", "j"]
+    keys = ["group", "i", "j"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        key = None
-
-        def links() -> pa.RecordBatch:
-            found = find([r["value"] for r in held], np.array([r["size"] for r in held], np.int64)) \
-                if len(held) > 1 else []
-            return pa.RecordBatch.from_pydict({"a": pa.array([held[i]["node"] for i, _ in found], pa.int64()),
-                                               "b": pa.array([held[j]["node"] for _, j in found], pa.int64())})
+        def links(rows: pa.Table, group: np.ndarray) -> pa.RecordBatch:
+            nodes, sizes = (rows[c].to_numpy().astype(np.int64) for c in ("node", "size"))
+            found = np.array(find(rows["value"].to_pylist(), sizes, group), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_pydict({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
+        held = None
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                for row in batch.slice(start, 1024).to_pylist():
-                    this = tuple(row[k] for k in keys)
-                    if this != key:
-                        if len(held) > 1:
-                            yield links()
-                        held, key = [], this
-                    held.append(row)
-        yield links()
+            for at in range(0, batch.num_rows, 2048):
+                rows = pa.Table.from_batches([batch.slice(at, 2048)])
+                held = pa.concat_tables([held, rows]) if held is not None else rows
+                group = _numbered(held, keys)
+                whole = int(np.searchsorted(group, group[-1]))  # the last group may go on
+                if whole:
+                    yield links(held.slice(0, whole), group[:whole])
+                    held = held.slice(whole)
+        if held is not None:
+            yield links(held, _numbered(held, keys))
+
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
+
 
-    return dealt.repartition("part").sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
+def _numbered(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    """Ascending numbers of the groups of equal keys in sorted rows."""
+    new = np.zeros(rows.num_rows, bool)
+    for key in keys:
+        new[1:] |= np.diff(rows[key].to_numpy()) != 0
+    return np.cumsum(new)
 
 
 def _band_values():
@@ -260,9 +283,9 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     """(node, component): nodes tied by likely links."""
     bands = map_rows(nodes.select("node", "value"), _band_values, "node long, bands array<long>")
     held = cut_lineage(bands.select("node", F.explode("bands").alias("group")))
-    full = held.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("group")
-    members = held.join(full, "group", "left_semi").join(nodes, "node")
-    return edge_components(cut_lineage(_links_in_groups(members, _likely_links)))
+    full = cut_lineage(held.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    members = held.join(full.select("group"), "group", "left_semi").join(nodes, "node")
+    return edge_components(cut_lineage(_links_in_groups(members, full, _likely_links)))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -283,7 +306,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = (docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
              .join(clusters.select("node", F.col("component").alias("group")), "node"))
     sets = map_rows(texts, make, "group long, node long, size long, value binary").where("size > 0")
-    links = cut_lineage(_links_in_groups(sets, _exact_links))
+    counts = clusters.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("n"))
+    links = cut_lineage(_links_in_groups(sets, counts, _exact_links))
     components = edge_components(links)
     labelled = (nodes.select("print", "node").join(components, "node", "left")
                 .select("print", F.coalesce("component", "node").alias("component")))
