@@ -76,6 +76,9 @@ def placeholders_to_null(c: Column | str,
 def is_json_object(body: Column | str) -> Column:
     """True when the text is one complete JSON object (``{}`` included).
 
-    Truncated text, arrays, scalars, empty strings and NULL give false.
+    Truncated text, arrays, scalars, empty strings, NULL and text after the
+    object give false.
     """
-    return F.json_object_keys(_col(body)).isNotNull()
+    # The object functions stop after the first object; inside brackets, more text breaks the array.
+    alone = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]"))) == 1
+    return F.json_object_keys(_col(body)).isNotNull() & F.coalesce(alone, F.lit(False))

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
 
-def require_columns(df: DataFrame, cols: Iterable[str], caller: str) -> DataFrame:
-    """Raise ``ValueError`` listing every absent column; runs no Spark job."""
-    present = set(df.columns)
-    missing = [c for c in cols if c not in present]
-    if missing:
-        raise ValueError(f"{caller}: missing required columns {missing}")
-    return df
+def require_numbers(df: DataFrame, *names: str) -> None:
+    """Raise ``ValueError`` unless every name is a numeric column; runs no Spark job."""
+    kinds = {f.name: f.dataType for f in df.schema}
+    wrong = [f"{n} ({kinds[n].simpleString() if n in kinds else 'absent'})" for n in names
+             if not isinstance(kinds.get(n), NumericType)]
+    if wrong:
+        raise ValueError("numeric columns needed: " + ", ".join(wrong))
 
 
 def require_rows(df: DataFrame, source: str) -> DataFrame:

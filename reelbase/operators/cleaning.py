@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.schemas import COMPLETENESS_COLUMNS, SILVER_COLUMNS
-
-log = logging.getLogger(__name__)
+from reelbase.schemas import COMPLETENESS_COLUMNS
 
 
 def has_valid_key(id_col: str = "id", title_col: str = "title") -> Column:
@@ -33,15 +30,23 @@ def version_order(time_col: str = "fetched_at", tie_col: str = "file_name") -> C
 
 
 def latest_per_key(df: DataFrame, key: str = "id", time_col: str = "fetched_at",
-                   tie_col: str = "file_name") -> DataFrame:
+                   tie_col: str = "file_name", together: bool = True) -> DataFrame:
     """Keep the latest version of each key.
 
+    With ``together`` the columns travel as one value, which suits results that
+    need them all. Without, each is picked on its own, so Spark leaves out of the
+    shuffle what the result doesn't use; both need ``tie_col`` to tell versions apart.
+
     Written as ``max_by`` in a grouped aggregate, which Spark splits into a
     partial aggregate before the shuffle and a final one after it. A hot key
     with millions of versions therefore ships at most one row per input
     partition instead of landing whole in one task, unlike a window over the
     key.
     """
+    if not together:
+        order = f"struct(`{time_col}`, `{tie_col}`)"
+        return df.groupBy(key).agg(*[F.expr(f"max_by(`{c}`, {order})").alias(c)
+                                     for c in df.columns if c not in (key, time_col, tie_col)])
     others = ", ".join(f"`{c}`" for c in df.columns if c != key)
     pick = f"max_by(struct({others}), struct(`{time_col}`, `{tie_col}`)) AS _v"
     return df.groupBy(key).agg(F.expr(pick)).selectExpr(f"`{key}`", "_v.*")
@@ -64,15 +69,6 @@ def released_only(df: DataFrame, status_col: str = "status",
     return df.where(F.col(status_col) == value).drop(status_col)
 
 
-def order_columns(df: DataFrame, cols: Sequence[str] = tuple(SILVER_COLUMNS)) -> DataFrame:
-    """Select ``cols`` in order; absent ones are skipped with a warning."""
-    present = set(df.columns)
-    missing = [c for c in cols if c not in present]
-    if missing:
-        log.warning("order_columns: skipping absent columns %s", missing)
-    return df.select(*[c for c in cols if c in present])
-
-
 def zero_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Zero becomes NULL in ``cols``; negative values stay."""
     return df.withColumns({c: F.when(F.col(c) != 0, F.col(c)) for c in cols})

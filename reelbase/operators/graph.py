@@ -13,6 +13,7 @@ costs at most one round.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
@@ -68,7 +69,7 @@ def connected_components(incidence: DataFrame) -> DataFrame:
     return edge_components(links).withColumnRenamed("node", "person_id")
 
 
-def hops_from(incidence: DataFrame, source: int, max_rounds: int = 1000) -> DataFrame:
+def hops_from(incidence: DataFrame, source: int) -> DataFrame:
     """Shortest co-cast distance from ``source`` to every reachable person.
 
     Breadth-first search: each round moves the frontier through its movies to
@@ -79,7 +80,7 @@ def hops_from(incidence: DataFrame, source: int, max_rounds: int = 1000) -> Data
     frontier = inc.where(F.col("person_id") == source).select("person_id").distinct()
     frontier = cut_lineage(frontier.withColumn("hops", F.lit(0)))
     visited = frontier
-    for k in range(1, max_rounds + 1):
+    for k in itertools.count(1):
         movies = inc.join(frontier.select("person_id"), "person_id").select("movie_id").distinct()
         reached = inc.join(movies, "movie_id").select("person_id").distinct()
         frontier = cut_lineage(reached.join(visited.select("person_id"), "person_id", "left_anti")
@@ -90,16 +91,15 @@ def hops_from(incidence: DataFrame, source: int, max_rounds: int = 1000) -> Data
     return visited.withColumn("hops", F.col("hops").cast("int"))
 
 
-def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 200) -> DataFrame:
+def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Stationary PageRank of the weighted co-cast graph.
 
     Edge weight = number of shared movies; W(u) = total weight at u =
     sum over u's movies of (cast size - 1). The neighbour sum is taken per
     movie: with x(u) = rank(u) / W(u) and S(m) = sum of x over m's cast,
     the inflow of v is sum over v's movies of S(m) - x(v). Persons without
-    co-cast partners are not vertices. Stops when the L1 change of the rank
-    vector is below ``tol``.
+    co-cast partners are not vertices. Stops when no person's rank changes by
+    more than the share ``tol`` of itself, however many persons there are.
     """
     inc = incidence.select("movie_id", "person_id").distinct()
     sizes = inc.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
@@ -113,7 +113,7 @@ def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = cut_lineage(deg.select("person_id", "w", "k", F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
         x = ranks.select("person_id", (F.col("rank") / F.col("w")).alias("x"))
         s = inc2.join(x, "person_id").groupBy("movie_id").agg(F.sum("x").alias("s"))
         inflow = inc2.join(s, "movie_id").groupBy("person_id").agg(F.sum("s").alias("sum_s"))
@@ -123,7 +123,7 @@ def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                                                         - F.col("k") * F.col("rank") / F.col("w")))
                        .alias("rank"), F.col("rank").alias("_old")))
         new = cut_lineage(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
         ranks = new.drop("_old")
         rounds += 1
         if delta is not None and delta < tol:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelbase.functions.columns import split_tokens
-from reelbase.operators.checks import require_columns
+from reelbase.operators.checks import require_numbers
 
 
 def profit_roi(df: DataFrame, revenue: str = "revenue_musd",
@@ -16,7 +16,7 @@ def profit_roi(df: DataFrame, revenue: str = "revenue_musd",
     ROI is revenue over budget, not profit over budget. It is NULL for a NULL
     or zero budget or a NULL revenue; negative values stay.
     """
-    require_columns(df, [revenue, budget], "profit_roi")
+    require_numbers(df, revenue, budget)
     r, b = F.col(revenue), F.col(budget)
     return df.withColumns({
         "profit_musd": r - b,

@@ -45,9 +45,10 @@ RANKING_PRESETS = {
 def preset_ranking(kpi_df: DataFrame, name: str) -> DataFrame:
     """One preset ranking: title, the metric, then the preset's extra columns."""
     metric, desc, n, floor, extra, _ = RANKING_PRESETS[name]
-    filters = [F.col(floor[0]) >= floor[1]] if floor else None
-    return ranking.rank(kpi_df, metric, n=n, ascending=not desc, filters=filters,
-                        select_cols=["title", metric, *extra])
+    known = kpi_df.where(F.col(metric).isNotNull())
+    eligible = known.where(F.col(floor[0]) >= floor[1]) if floor else known
+    best = ranking.leading_rows(eligible, F.desc(metric) if desc else F.asc(metric), n)
+    return best.select("title", metric, *extra)
 
 
 def highest_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +103,8 @@ def most_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most profitable movies for the profit bar chart."""
-    return ranking.rank(kpi(spark, data_dir), "profit_musd", n=10,
-                        select_cols=["title", "profit_musd"])
+    profitable = kpi(spark, data_dir).where(F.col("profit_musd").isNotNull())
+    return ranking.leading_rows(profitable, F.desc("profit_musd"), 10).select("title", "profit_musd")
 
 
 # --- searches -------------------------------------------------------------
@@ -148,6 +149,26 @@ def genre_combo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_counts(silver(spark, data_dir), "genres", 20)
 
 
+def spoken_language_combo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent whole spoken language lists of Silver, NULL included."""
+    return value_counts(silver(spark, data_dir), "spoken_languages", 20)
+
+
+def country_combo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent whole production country lists of Silver, NULL included."""
+    return value_counts(silver(spark, data_dir), "production_countries", 20)
+
+
+def company_combo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent whole production company lists of Silver, NULL included."""
+    return value_counts(silver(spark, data_dir), "production_companies", 20)
+
+
+def original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent original languages of Silver, NULL included."""
+    return value_counts(silver(spark, data_dir), "original_language", 20)
+
+
 def genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each genre across Silver movies."""
     return token_counts(silver(spark, data_dir), "genres", "genre")
@@ -330,11 +351,15 @@ def export_rankings_to(spark: SparkSession, kpi_df: DataFrame, root: str) -> Dat
     return out
 
 
-def export_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the KPI table once, then export the ten rankings from it."""
+def export_rankings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the KPI table once, then export the ten rankings from it.
+
+    Everything goes under ``root``, by default a fresh folder; running again
+    over the same root replaces the files.
+    """
     from reelbase.plans.silver import build_kpi
     from reelbase.session import work_dir
-    root = work_dir(spark, "rankings")
+    root = root or work_dir(spark, "rankings")
     stored = build_kpi(spark, data_dir, f"{root}/kpi")
     return export_rankings_to(spark, stored, f"{root}/csv")
 

@@ -60,6 +60,18 @@ GROUP BY 1 ORDER BY count DESC, belongs_to_collection ASC NULLS LAST LIMIT 20"""
 GENRE_COMBO_COUNTS_SQL = _q("""SELECT genres, count(*) AS count FROM kpi
 GROUP BY 1 ORDER BY count DESC, genres ASC NULLS LAST LIMIT 20""")
 
+SPOKEN_LANGUAGE_COMBO_COUNTS_SQL = _q("""SELECT spoken_languages, count(*) AS count FROM kpi
+GROUP BY 1 ORDER BY count DESC, spoken_languages ASC NULLS LAST LIMIT 20""")
+
+COUNTRY_COMBO_COUNTS_SQL = _q("""SELECT production_countries, count(*) AS count FROM kpi
+GROUP BY 1 ORDER BY count DESC, production_countries ASC NULLS LAST LIMIT 20""")
+
+COMPANY_COMBO_COUNTS_SQL = _q("""SELECT production_companies, count(*) AS count FROM kpi
+GROUP BY 1 ORDER BY count DESC, production_companies ASC NULLS LAST LIMIT 20""")
+
+ORIGINAL_LANGUAGE_COUNTS_SQL = _q("""SELECT original_language, count(*) AS count FROM kpi
+GROUP BY 1 ORDER BY count DESC, original_language ASC NULLS LAST LIMIT 20""")
+
 
 def _token_count_sql(col: str, out: str) -> str:
     return _q(f"""SELECT {out}, count(*) AS count FROM (

@@ -49,13 +49,13 @@ def top_cast_appearances_of(bronze: DataFrame, n: int = 20, min_share: float = 0
     same as a frequency sketch would.
     """
     entries = (bronze.where(F.col("credits").isNotNull())
-               .select(F.explode("credits.cast.id").alias("person_id")))
-    # One pass over Bronze: counts per person (NULL ids as one group), then
+               .select(F.explode("credits.cast.id").alias("person_id"))
+               .where(F.col("person_id").isNotNull()))
+    # One pass over Bronze: counts per person, then
     # the total from that small table.
     counts = cut_lineage(entries.groupBy("person_id").agg(F.count(F.lit(1)).alias("est_count")))
     total = counts.agg(F.sum("est_count")).first()[0] or 0
-    return (counts.where(F.col("person_id").isNotNull()
-                         & (F.col("est_count") > F.lit(min_share * total)))
+    return (counts.where(F.col("est_count") > F.lit(min_share * total))
             .orderBy(F.col("est_count").desc(), "person_id").limit(n))
 
 
@@ -88,7 +88,7 @@ def person_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 APPROX_TOP_CAST_APPEARANCES_SQL = """
 WITH e AS (SELECT unnest(credits."cast").id AS person_id FROM film_bundles
            WHERE credits IS NOT NULL),
-t AS (SELECT count(*) AS total FROM e)
+t AS (SELECT count(person_id) AS total FROM e)
 SELECT person_id, count(*) AS est_count FROM e, t WHERE person_id IS NOT NULL
 GROUP BY person_id HAVING count(*) > 0.01 * any_value(t.total)
 ORDER BY est_count DESC, person_id LIMIT 20"""

@@ -13,13 +13,11 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.operators.checks import require_columns
 from reelbase.operators.cleaning import (
     drop_invalid_keys,
     has_valid_key,
     latest_per_key,
     non_null_count,
-    order_columns,
 )
 from reelbase.operators.metrics import profit_roi
 from reelbase.operators.nested import DEFAULT_CAST_TOP_N, movie_columns
@@ -38,7 +36,7 @@ def null_counts(df: DataFrame, cols=tuple(COMPLETENESS_COLUMNS)) -> list:
 
 
 def silver_from_bronze(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
-                       profile: Observation | None = None) -> DataFrame:
+                       profile: Observation | None = None, whole: bool = True) -> DataFrame:
     """Clean Bronze bundles into the 22-column Silver table.
 
     Row rules, in order: drop rows without an id or a non-blank title; keep
@@ -47,7 +45,8 @@ def silver_from_bronze(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     budget and revenue; keep status exactly ``Released``.
 
     ``profile``, when given, collects the NULL count of every counted column
-    over all Bronze rows before any row is removed, in the same pass.
+    over all Bronze rows before any row is removed, in the same pass. Callers
+    that use a few columns only say so with ``whole=False``.
     """
     cols = movie_columns(bronze, cast_top_n)
     if profile is not None:
@@ -58,49 +57,45 @@ def silver_from_bronze(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     keep = (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL) & (F.col("status") == "Released")
     flagged = drop_invalid_keys(cols).select(
         *SILVER_COLUMNS, "fetched_at", "file_name", F.coalesce(keep, F.lit(False)).alias("_keep"))
-    latest = latest_per_key(flagged)
-    return order_columns(latest.where(F.col("_keep")), SILVER_COLUMNS)
+    return latest_per_key(flagged, together=whole).where(F.col("_keep")).select(*SILVER_COLUMNS)
 
 
 def kpi_from_silver(silver: DataFrame) -> DataFrame:
     """Silver plus ``profit_musd`` and ``roi``: the table Gold results read."""
-    require_columns(silver, ["revenue_musd", "budget_musd"], "kpi_from_silver")
     return profit_roi(silver).select(*KPI_COLUMNS)
 
 
-# Session setting naming a stored KPI table (written by ``build_kpi``). When
-# set, Silver and KPI reads use it instead of rebuilding from Bronze, so each
-# Gold job scans only the Parquet columns it needs.
-STORED_KPI_CONF = "spark.reelbase.storedKpiPath"
+# Session setting naming a stored KPI table (written by ``build_kpi``), by the
+# data folder that it was built from. Jobs over that folder read it instead of
+# rebuilding from Bronze, so each scans only the Parquet columns it needs.
+STORED_KPI_CONF = "spark.reelbase.storedKpi."
 
 
-def use_stored_kpi(spark: SparkSession, path: str | None) -> None:
-    """Point Gold jobs at a stored KPI table (``None`` returns to rebuilding)."""
+def use_stored_kpi(spark: SparkSession, data_dir: str, path: str | None) -> None:
+    """Let Gold jobs over ``data_dir`` read a stored KPI table (``None``: rebuild again)."""
     if path:
-        spark.conf.set(STORED_KPI_CONF, path)
+        spark.conf.set(STORED_KPI_CONF + data_dir.rstrip("/"), path)
     else:
-        spark.conf.unset(STORED_KPI_CONF)
+        spark.conf.unset(STORED_KPI_CONF + data_dir.rstrip("/"))
 
 
-def _stored_kpi(spark: SparkSession) -> DataFrame | None:
-    path = spark.conf.get(STORED_KPI_CONF, None)
+def _stored_kpi(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    path = spark.conf.get(STORED_KPI_CONF + data_dir.rstrip("/"), None)
     return spark.read.parquet(path).select(*KPI_COLUMNS) if path else None
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver over the stored Bronze table (lazy), or the stored KPI table's Silver columns."""
-    stored = _stored_kpi(spark)
+    stored = _stored_kpi(spark, data_dir)
     if stored is not None:
         return stored.select(*SILVER_COLUMNS)
-    return silver_from_bronze(tables.bronze(spark, data_dir))
+    return silver_from_bronze(tables.bronze(spark, data_dir), whole=False)
 
 
 def kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table over the stored Bronze table (lazy), or the stored KPI table."""
-    stored = _stored_kpi(spark)
-    if stored is not None:
-        return stored
-    return kpi_from_silver(silver_from_bronze(tables.bronze(spark, data_dir)))
+    stored = _stored_kpi(spark, data_dir)
+    return stored if stored is not None else kpi_from_silver(silver(spark, data_dir))
 
 
 def write_table(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:

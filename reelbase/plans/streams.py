@@ -3,7 +3,8 @@
 Each job starts a Structured Streaming query over a stored table as its
 source (``availableNow``: all data present, in as many micro-batches as the
 source yields), waits for it, and returns the table the stream maintains.
-State and sink live in a fresh folder under the shared checkpoint folder.
+State and sink live under ``root``, where a later call goes on with what is new;
+by default that is a fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,20 +17,21 @@ from reelbase.sources import tables
 from reelbase.streaming.silver_stream import bronze_stream, run_silver_stream
 
 
-def stream_silver(spark: SparkSession, data_dir: str, n_buckets: int = 16) -> DataFrame:
+def stream_silver(spark: SparkSession, data_dir: str, n_buckets: int = 16,
+                  root: str | None = None) -> DataFrame:
     """Silver maintained from Bronze read as a stream."""
-    root = work_dir(spark, "stream_silver")
+    root = root or work_dir(spark, "stream_silver")
     silver = SilverTable(spark, root, n_buckets)
     source = bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE))
     run_silver_stream(spark, source, silver, f"{root}/checkpoint").awaitTermination()
     return silver.read()
 
 
-def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Download status maintained while replies stream in."""
     from reelbase.streaming.silver_stream import parquet_stream
     from reelbase.streaming.status_stream import StatusTracker, run_status_stream
-    root = work_dir(spark, "stream_ingest_status")
+    root = root or work_dir(spark, "stream_ingest_status")
     tracker = StatusTracker(spark, root, tables.requests(spark, data_dir),
                             tables.bronze(spark, data_dir))
     tracker.start()
@@ -39,7 +41,8 @@ def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracker.read()
 
 
-def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242) -> DataFrame:
+def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242,
+                          root: str | None = None) -> DataFrame:
     """Fetches per hour of fetch time from Bronze read as a stream."""
     from reelbase.sources.keyed import KeyedTable
     from reelbase.streaming.hourly_stream import (
@@ -47,7 +50,7 @@ def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242
         hourly_summary,
         run_hourly_stream,
     )
-    root = work_dir(spark, "stream_hourly_fetches")
+    root = root or work_dir(spark, "stream_hourly_fetches")
     sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"], 16,
                       schema="window_start timestamp, movie_id bigint, n bigint")
     counts = hourly_counts_stream(bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE)))

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -135,4 +136,7 @@ def conform(col: Column, dtype: DataType) -> Column:
         return F.transform(col, lambda e: conform(e, dtype.elementType))
     if isinstance(dtype, StringType):
         return col
+    if isinstance(dtype, IntegralType):
+        # "120.0" is a whole number too.
+        return F.coalesce(col.try_cast(dtype), col.try_cast("decimal(38,10)").try_cast(dtype))
     return col.try_cast(dtype)

@@ -30,10 +30,11 @@ class StatusTracker:
                                  schema="movie_id bigint, status string")
 
     def start(self) -> None:
-        """Status of every requested id before any reply: landed or error."""
-        empty = self.spark.createDataFrame(
-            [], "movie_id bigint, http_status int, ok boolean, is_empty_object boolean")
-        self.status.merge(status_from(self.ids, self.landed, empty))
+        """Status of every requested id from the replies stored so far, none at first."""
+        known = (self.replies.read() if self.replies.exists() else self.spark.createDataFrame(
+            [], "movie_id bigint, http_status int, ok boolean, is_empty_object boolean"))
+        self.status.merge(status_from(self.ids, self.landed, known.select(
+            "movie_id", "http_status", "ok", "is_empty_object")))
 
     def merge_replies(self, batch: DataFrame) -> None:
         details = batch.where(F.col("endpoint") == R.DETAILS)

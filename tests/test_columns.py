@@ -61,3 +61,8 @@ def test_expressions_are_jvm_side(spark):
     plan = df.select(token_match(split_tokens("s"), "a"), blank_to_null("s"))._jdf \
         .queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_json_object_must_stand_alone(spark):
+    df = spark.createDataFrame([('{"a": 1}',), ('{"a": 1} more',), ('{"a": 1}, {"b": 2}',), ("[1]",), (None,)], "b string")
+    assert [r[0] for r in df.select(is_json_object("b")).collect()] == [True, False, False, False, False]

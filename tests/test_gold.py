@@ -10,6 +10,8 @@ ORDERED = {
     "lowest_roi", "most_voted", "highest_rated", "lowest_rated", "most_popular",
     "profit_top_ten", "search_genres_actor", "search_actor_director", "title_search",
     "actor_filmography", "collection_value_counts", "genre_combo_counts", "genre_counts",
+    "spoken_language_combo_counts", "country_combo_counts", "company_combo_counts",
+    "original_language_counts",
     "spoken_language_counts", "country_counts", "company_counts", "franchise_leaderboard",
     "director_leaderboard", "roi_by_primary_genre", "yearly_revenue", "revenue_box_stats",
     "director_total_revenue", "director_mean_revenue", "company_leaderboard",
@@ -75,7 +77,7 @@ def test_approx_roi_quantiles_within_one_percent(spark, sf01):
 def test_gold_over_stored_kpi_matches(spark, sf01, tmp_path):
     from reelbase.plans.silver import build_kpi, use_stored_kpi
     stored = build_kpi(spark, sf01, str(tmp_path / "kpi"))
-    use_stored_kpi(spark, str(tmp_path / "kpi"))
+    use_stored_kpi(spark, sf01, str(tmp_path / "kpi"))
     try:
         for name in ["highest_roi", "genre_counts", "franchise_leaderboard"]:
             assert_same(getattr(gold, name)(spark, sf01),
@@ -84,7 +86,7 @@ def test_gold_over_stored_kpi_matches(spark, sf01, tmp_path):
         schema = p.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
         assert "overview" not in schema and "roi" in schema
     finally:
-        use_stored_kpi(spark, None)
+        use_stored_kpi(spark, sf01, None)
     assert stored.count() > 0
 
 

@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelbase.operators import cleaning, nested, profiling, ranking
-from reelbase.operators.checks import require_columns, require_rows
+from reelbase.operators.checks import require_numbers, require_rows
 from reelbase.sources import landing
 from tests.bundles import bronze, credits, movie
 
 
-def test_require_columns_lists_all_missing(spark):
-    df = spark.createDataFrame([(1,)], "a int")
-    with pytest.raises(ValueError, match=r"\['b', 'c'\]"):
-        require_columns(df, ["a", "b", "c"], "caller")
+def test_require_numbers_lists_all_wrong(spark):
+    df = spark.createDataFrame([(1, "x")], "a int, b string")
+    require_numbers(df, "a")
+    with pytest.raises(ValueError, match=r"b \(string\), c \(absent\)"):
+        require_numbers(df, "a", "b", "c")
 
 
 def test_require_rows(spark):
@@ -66,15 +67,11 @@ def test_value_counts_ties_and_nulls(spark):
     assert got == [("a", 2), ("b", 2), ("c", 1)]
 
 
-def test_rank_ties_and_filters(spark):
+def test_leading_rows_break_ties(spark):
     df = spark.createDataFrame([(3, "c", 5.0), (1, "a", 5.0), (2, "b", None), (4, "d", 9.0)],
                                "id long, title string, m double")
-    got = [r["title"] for r in ranking.rank(df, "m", n=2, select_cols=["title"]).collect()]
-    assert got == ["d", "a"]
-    got = [r["title"] for r in ranking.rank(df, "m", n=5, ascending=True,
-                                             filters=[F.col("id") > 1],
-                                             select_cols=["title"]).collect()]
-    assert got == ["c", "d"]
+    got = [r["title"] for r in ranking.leading_rows(df, F.desc("m"), 3).collect()]
+    assert got == ["d", "a", "c"]
 
 
 def test_read_bundles_json_lines_and_documents(spark, tmp_path):

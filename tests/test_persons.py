@@ -117,3 +117,9 @@ def test_top_cast_appearances_bounds(spark, sf01):
     for p, est in got.items():
         assert abs(est - exact[p]) <= 0.001 * total
         assert exact[p] >= 0.005 * total
+
+
+def test_long_chain_is_one_component(spark):
+    casts = spark.createDataFrame([(m, p) for m in range(300) for p in (m, m + 1)], "movie_id long, person_id long")
+    got = {r["component"] for r in graph.connected_components(casts).collect()}
+    assert got == {0}

@@ -25,3 +25,11 @@ def test_silver_scan_is_pruned_and_has_one_shuffle(spark, sf01):
     assert "imdb_id" not in schema and "homepage" not in schema and "adult" not in schema
     assert p.count("Exchange hashpartitioning") == 1
     assert "Join" not in p
+
+
+def test_rankings_shuffle_only_their_columns(spark, sf01):
+    from reelbase.plans import gold
+    plan = gold.highest_roi(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    picked = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert "revenue_musd" in picked
+    assert not any(name in picked for name in ("overview", "cast#", "production_companies"))
