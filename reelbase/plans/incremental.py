@@ -1,11 +1,11 @@
 """Silver kept up to date incrementally, by batch merges or from a stream.
 
 The stored Silver table is a keyed table (see ``sources.keyed``) holding, per
-movie id, the latest version that passed the key rule, with the columns the
-row rules need and an ``in_silver`` flag. Merging new Bronze rows rewrites
-only the touched buckets: a newer version replaces the stored one, an older
-(late) one never does, and an id whose latest version is unreleased or too
-sparse drops out of Silver (its flag turns off). Merges are idempotent.
+movie id, the latest version that passed the key rule, with an ``in_silver``
+flag. Merging new Bronze rows writes only those: a newer version replaces the
+stored one, an older (late) one never does, and an id whose latest version is
+unreleased or too sparse drops out of Silver (its flag is off). Merges are
+idempotent.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from reelbase.sources.keyed import KeyedTable
 class SilverTable:
     """Stored Silver under ``root``, keyed by movie id."""
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = KeyedTable(spark, f"{root.rstrip('/')}/silver", ["id"], n_buckets)
+        self.table = KeyedTable(spark, f"{root.rstrip('/')}/silver", ["id"], version_order())
 
     def merge_bronze(self, bronze_rows: DataFrame) -> None:
         """Merge Bronze rows (file_name, movie, credits, fetched_at) into Silver."""
@@ -36,7 +36,7 @@ class SilverTable:
             "in_silver",
             (non_null_count(COMPLETENESS_COLUMNS) >= MIN_NON_NULL)
             & F.coalesce(F.col("status") == "Released", F.lit(False)))
-        self.table.merge(flagged, version_order())
+        self.table.merge(flagged)
 
     def read(self) -> DataFrame:
         """The current Silver rows, in the Silver column order."""

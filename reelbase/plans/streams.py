@@ -17,11 +17,10 @@ from reelbase.sources import tables
 from reelbase.streaming.silver_stream import bronze_stream, run_silver_stream
 
 
-def stream_silver(spark: SparkSession, data_dir: str, n_buckets: int = 16,
-                  root: str | None = None) -> DataFrame:
+def stream_silver(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Silver maintained from Bronze read as a stream."""
     root = root or work_dir(spark, "stream_silver")
-    silver = SilverTable(spark, root, n_buckets)
+    silver = SilverTable(spark, root)
     source = bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE))
     run_silver_stream(spark, source, silver, f"{root}/checkpoint").awaitTermination()
     return silver.read()
@@ -51,7 +50,7 @@ def stream_hourly_fetches(spark: SparkSession, data_dir: str, hot_id: int = 4242
         run_hourly_stream,
     )
     root = root or work_dir(spark, "stream_hourly_fetches")
-    sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"], 16,
+    sink = KeyedTable(spark, f"{root}/hour_movie_counts", ["window_start", "movie_id"],
                       schema="window_start timestamp, movie_id bigint, n bigint")
     counts = hourly_counts_stream(bronze_stream(spark, tables.table_path(data_dir, tables.BRONZE)))
     run_hourly_stream(counts, sink, f"{root}/checkpoint").awaitTermination()

@@ -1,27 +1,26 @@
-"""Keyed Parquet tables updated in place, bucket by bucket.
+"""Keyed Parquet tables: merges are appended, reads keep the latest row per key.
 
-A keyed table is a Parquet dataset partitioned by a hash bucket of its key.
-Merging new rows rewrites only the buckets the new keys fall into (dynamic
-partition overwrite), so an incremental update costs in proportion to what
-changed, not to the table. Per key the row with the greatest ``order`` wins,
-which makes a merge idempotent: merging the same rows twice changes nothing.
+Each merge writes only its own rows, as one new folder. The folder counts from
+the moment Spark's commit marks it as complete, so a merge that stops halfway
+leaves the table as it was, and no stored row is ever moved or replaced. After a
+number of merges, the current rows are written out once as a full folder and
+later reads start from there. Older folders stay for readers that still use them;
+a retention rule of the storage may remove those before the newest ``full-`` one.
+
+One job at a time may merge into a table; any number may read it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.session import cut_lineage
-from reelbase.sources.files import path_exists
-
-BUCKET = "_bucket"
+from reelbase.sources.files import complete_folders
 
-
-def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+MERGE = "_merge"  # number of the merge that brought a row
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
@@ -32,56 +31,58 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
 
 
 class KeyedTable:
-    """A Parquet table at ``path`` with one row per ``keys``."""
+    """A Parquet table at ``path`` with one row per ``keys``.
+
+    Per key the row with the greatest ``order`` counts, and of equal ones (or
+    without an order) the one merged last, so merging rows again changes nothing.
+    ``schema`` is the DDL of the rows, for reads before the first merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = 64,
-                 schema: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: Column | None = None,
+                 schema: str | None = None, merges_per_full: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.n_buckets = n_buckets
-        self.schema = schema  # DDL of the rows, used to read a table not yet written
+        self.order = F.col(MERGE) if order is None else F.struct(order, F.col(MERGE))
+        self.schema = schema
+        self.merges_per_full = merges_per_full
+
+    def _folders(self) -> list[str]:
+        """Names of the folders that make up the table: the newest full one and the merges after it."""
+        names = sorted(complete_folders(self.spark, self.path), key=lambda n: (_number(n), n.startswith("full-")))
+        full = max((i for i, n in enumerate(names) if n.startswith("full-")), default=0)
+        return names[full:]
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        stored = self.spark.read.parquet(*[f"{self.path}/{n}" for n in folders])
+        if len(folders) == 1:  # each folder has one row per key
+            return stored
+        return latest_by(stored, self.keys, self.order)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return bool(self._folders())
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            if self.schema is None:
-                raise ValueError(f"keyed table {self.path} has not been written yet")
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).drop(BUCKET)
-
-    def read_buckets(self, buckets: DataFrame) -> DataFrame:
-        """Rows of the given buckets only (partition pruning at runtime)."""
-        return self.spark.read.parquet(self.path).join(buckets, BUCKET, "left_semi")
-
-    def overwrite_buckets(self, rows: DataFrame) -> None:
-        """Replace exactly the buckets present in ``rows`` (which carry ``_bucket``)."""
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
-
-    def merge(self, incoming: DataFrame, order: Column | None = None) -> DataFrame:
-        """Merge ``incoming`` rows: per key the greatest ``order`` wins.
-
-        On equal ``order`` (or without one) the incoming row replaces the
-        stored one. Returns the merged rows of the touched buckets
-        (materialised), which callers may use to update derived tables.
-        """
-        exists = self.exists()
-        inc = (incoming.withColumn(BUCKET, bucket_of(self.keys, self.n_buckets))
-               .withColumn("_src", F.lit(1)))
-        if exists:
-            touched = inc.select(BUCKET).distinct()
-            # At most n_buckets rows: a bounded broadcast.
-            current = self.read_buckets(F.broadcast(touched)).withColumn("_src", F.lit(0))
-            union = current.unionByName(inc)
-        else:
-            union = inc
-        rank = F.col("_src") if order is None else F.struct(order, F.col("_src"))
-        merged = cut_lineage(latest_by(union, self.keys + [BUCKET], rank).drop("_src"))
-        if not exists and merged.isEmpty():
-            # Nothing to store yet (for example a no-data micro-batch).
-            return merged
-        self.overwrite_buckets(merged)
-        return merged
+        folders = self._folders()
+        if folders:
+            return self._rows(folders).drop(MERGE)
+        if self.schema is None:
+            raise ValueError(f"keyed table {self.path} has not been written yet")
+        return self.spark.createDataFrame([], self.schema)
+
+    def merge(self, incoming: DataFrame) -> None:
+        """Add the rows of ``incoming``; the cost depends on them alone, but for the full write now and then."""
+        folders = self._folders()
+        number = _number(folders[-1]) + 1 if folders else 1
+        rows = latest_by(incoming.withColumn(MERGE, F.lit(number)), self.keys, self.order)
+        self._write(rows, f"merge-{number:09d}")
+        folders = self._folders()
+        if len(folders) > self.merges_per_full:
+            self._write(self._rows(folders), f"full-{number:09d}")
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.parquet(f"{self.path}/{name}-{uuid.uuid4().hex[:8]}")
+
+
+def _number(folder: str) -> int:
+    return int(folder.split("-")[1])

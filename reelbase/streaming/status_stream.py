@@ -5,6 +5,7 @@ per id, the deciding (latest) details reply; the statuses of the ids touched
 by the batch are then recomputed and upserted into the status table. Both
 merges are idempotent and order-independent (the latest fetch decides,
 whatever the arrival order), so replays after a failure change nothing.
+Which ids have landed is read from Bronze once per start, not per micro-batch.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.plans.ingest import landed_ids, requested_ids, status_from
+from reelbase.session import cut_lineage
 from reelbase.sources import responses as R
 from reelbase.sources.keyed import KeyedTable
 
@@ -20,31 +22,33 @@ from reelbase.sources.keyed import KeyedTable
 class StatusTracker:
     """Deciding replies and statuses under ``root`` for a fixed set of requests."""
 
-    def __init__(self, spark: SparkSession, root: str, requests: DataFrame, bronze: DataFrame,
-                 n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, requests: DataFrame, bronze: DataFrame):
         self.spark = spark
         self.ids = requested_ids(requests)
         self.landed = landed_ids(bronze).select("movie_id", F.lit(True).alias("_landed"))
-        self.replies = KeyedTable(spark, f"{root}/deciding_replies", ["movie_id"], n_buckets)
-        self.status = KeyedTable(spark, f"{root}/status", ["movie_id"], n_buckets,
+        self.replies = KeyedTable(
+            spark, f"{root}/deciding_replies", ["movie_id"], R.reply_order(),
+            schema="movie_id bigint, fetched_at bigint, http_status int, body_hash string, ok boolean, "
+                   "is_empty_object boolean")
+        self.status = KeyedTable(spark, f"{root}/status", ["movie_id"],
                                  schema="movie_id bigint, status string")
 
     def start(self) -> None:
         """Status of every requested id from the replies stored so far, none at first."""
-        known = (self.replies.read() if self.replies.exists() else self.spark.createDataFrame(
-            [], "movie_id bigint, http_status int, ok boolean, is_empty_object boolean"))
-        self.status.merge(status_from(self.ids, self.landed, known.select(
-            "movie_id", "http_status", "ok", "is_empty_object")))
+        self.ids = cut_lineage(self.ids)
+        self.landed = cut_lineage(self.landed.join(self.ids, "movie_id", "left_semi"))
+        self.status.merge(status_from(self.ids, self.landed, self._deciding()))
+
+    def _deciding(self) -> DataFrame:
+        return self.replies.read().select("movie_id", "http_status", "ok", "is_empty_object")
 
     def merge_replies(self, batch: DataFrame) -> None:
         details = batch.where(F.col("endpoint") == R.DETAILS)
-        latest = R.latest_replies(details, keep_body=True).select(
-            "movie_id", "fetched_at", "http_status", "body", "ok", "is_empty_object")
-        order = F.struct(F.col("fetched_at"), F.col("http_status"), F.col("body"))
-        touched = self.replies.merge(latest, order).select(
-            "movie_id", "http_status", "ok", "is_empty_object")
-        ids = self.ids.join(touched.select("movie_id"), "movie_id", "left_semi")
-        self.status.merge(status_from(ids, self.landed, touched))
+        self.replies.merge(R.latest_replies(details).select(
+            "movie_id", "fetched_at", "http_status", "body_hash", "ok", "is_empty_object"))
+        touched = self.ids.join(details, "movie_id", "left_semi")
+        deciding = self._deciding().join(touched, "movie_id", "left_semi")
+        self.status.merge(status_from(touched, self.landed, deciding))
 
     def read(self) -> DataFrame:
         return self.status.read().select("movie_id", "status")

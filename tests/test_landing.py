@@ -77,7 +77,7 @@ def test_upsert_silver_equals_batch_over_union(spark, sf01, tmp_path):
              .withColumn("file_name", F.concat(F.lit("new/"), "file_name"))
              .withColumn("fetched_at", F.col("fetched_at") + 10**6)
              .withColumn("movie", F.col("movie").withField("status", F.lit("Rumored"))))
-    table = SilverTable(spark, str(tmp_path / "silver"), n_buckets=4)
+    table = SilverTable(spark, str(tmp_path / "silver"))
     table.merge_bronze(bronze)
     table.merge_bronze(newer)
     want = sorted(map(repr, S.silver_from_bronze(bronze.unionByName(newer)).collect()))

@@ -41,7 +41,7 @@ def test_silver_stream_restart_equals_batch(spark, sf01, tmp_path):
     src = str(tmp_path / "bronze")
     first, second = bronze.randomSplit([0.5, 0.5], seed=11)
     _chunks(first, src, 3)
-    table = SilverTable(spark, str(tmp_path / "out"), n_buckets=4)
+    table = SilverTable(spark, str(tmp_path / "out"))
     ckpt = str(tmp_path / "ckpt")
     run_silver_stream(spark, bronze_stream(spark, src, 1), table, ckpt).awaitTermination()
     _chunks(second, src, 3)
@@ -59,7 +59,7 @@ def test_status_stream_equals_batch(spark, sf01, tmp_path):
     bronze = spark.read.parquet(f"{sf01}/film_bundles.parquet")
     src = str(tmp_path / "replies")
     _chunks(replies, src, 4)
-    tracker = StatusTracker(spark, str(tmp_path / "out"), requests, bronze, n_buckets=4)
+    tracker = StatusTracker(spark, str(tmp_path / "out"), requests, bronze)
     tracker.start()
     ckpt = str(tmp_path / "ckpt")
     run_status_stream(parquet_stream(spark, src, replies.schema, 1), tracker, ckpt).awaitTermination()
@@ -70,7 +70,7 @@ def test_hourly_stream_counts_late_rows(spark, sf01, tmp_path):
     bronze = spark.read.parquet(f"{sf01}/film_bundles.parquet")
     src = str(tmp_path / "bronze")
     _in_landing_order(bronze, src, 4)
-    sink = KeyedTable(spark, str(tmp_path / "sink"), ["window_start", "movie_id"], 4)
+    sink = KeyedTable(spark, str(tmp_path / "sink"), ["window_start", "movie_id"])
     counts = hourly_counts_stream(bronze_stream(spark, src, 1))
     run_hourly_stream(counts, sink, str(tmp_path / "ckpt")).awaitTermination()
     got = hourly_summary(sink.read())
@@ -85,11 +85,11 @@ def test_hourly_stream_counts_late_rows(spark, sf01, tmp_path):
 
 def test_empty_merges_and_reads(spark, tmp_path):
     from reelbase.schemas import BRONZE_SCHEMA
-    table = SilverTable(spark, str(tmp_path / "s"), n_buckets=2)
+    table = SilverTable(spark, str(tmp_path / "s"))
     assert table.read().count() == 0
     table.merge_bronze(spark.createDataFrame([], BRONZE_SCHEMA))
     assert table.read().count() == 0
-    sink = KeyedTable(spark, str(tmp_path / "k"), ["k"], 2, schema="k bigint, v bigint")
+    sink = KeyedTable(spark, str(tmp_path / "k"), ["k"], schema="k bigint, v bigint")
     sink.merge(spark.createDataFrame([], "k bigint, v bigint"))
     assert sink.read().count() == 0
     sink.merge(spark.createDataFrame([(1, 5)], "k bigint, v bigint"))
@@ -104,7 +104,7 @@ def test_status_stream_restart(spark, sf01, tmp_path):
     src = str(tmp_path / "replies")
     first, second = replies.randomSplit([0.5, 0.5], seed=3)
     _chunks(first, src, 2)
-    tracker = StatusTracker(spark, str(tmp_path / "out"), requests, bronze, n_buckets=4)
+    tracker = StatusTracker(spark, str(tmp_path / "out"), requests, bronze)
     tracker.start()
     ckpt = str(tmp_path / "ckpt")
     run_status_stream(parquet_stream(spark, src, replies.schema, 1), tracker, ckpt).awaitTermination()
@@ -123,7 +123,7 @@ def test_hourly_stream_counts_a_row_44_days_late(spark, tmp_path):
             [{"file_name": f"f{t}-{m}", "movie": {"id": m, "title": "x"}, "credits": None,
               "fetched_at": t} for t, m in pairs], BRONZE_SCHEMA)
     src = str(tmp_path / "bronze")
-    sink = KeyedTable(spark, str(tmp_path / "sink"), ["window_start", "movie_id"], 2,
+    sink = KeyedTable(spark, str(tmp_path / "sink"), ["window_start", "movie_id"],
                       schema="window_start timestamp, movie_id bigint, n bigint")
     ckpt = str(tmp_path / "ckpt")
     # Made-up fetches: the second batch carries one row 44 days behind the newest.
@@ -138,3 +138,36 @@ def test_hourly_stream_counts_a_row_44_days_late(spark, tmp_path):
     total = sum(r["n_fetches"] for r in hourly_summary(sink.read()).collect())
     assert total == 4
     assert any(r["n_hot"] == 1 for r in got.values())
+
+
+def test_merges_write_only_their_rows_and_survive_a_stop(spark, tmp_path):
+    path = tmp_path / "k"
+
+    def table():
+        return KeyedTable(spark, str(path), ["k"], F.col("v"), merges_per_full=3)
+
+    def content():
+        return sorted(tuple(r) for r in table().read().collect())
+
+    table().merge(spark.range(1000).selectExpr("id AS k", "10L AS v"))
+    table().merge(spark.createDataFrame([(1, 11), (2, 9), (None, 5)], "k long, v long").where("k > 0"))
+    newest = max(path.iterdir())
+    assert spark.read.parquet(str(newest)).count() == 2
+    assert dict(content())[1] == 11 and dict(content())[2] == 10
+    # A merge that stopped before its commit left files but no completion marker.
+    before = content()
+    spark.createDataFrame([(1, 99, 3)], "k long, v long, _merge int").write.parquet(str(path / "merge-000000003-stopped"))
+    (path / "merge-000000003-stopped" / "_SUCCESS").unlink()
+    assert content() == before
+    for v in range(20, 26):
+        table().merge(spark.createDataFrame([(v, v)], "k long, v long"))
+    assert any(p.name.startswith("full-") for p in path.iterdir())
+    assert content() == sorted((before_k, before_k if 20 <= before_k < 26 else before_v)
+                               for before_k, before_v in before)
+
+
+def test_status_job_resumes_from_its_folder(spark, sf01, tmp_path):
+    from reelbase.plans.streams import stream_ingest_status
+    first = sorted(map(repr, stream_ingest_status(spark, sf01, str(tmp_path / "s")).collect()))
+    again = sorted(map(repr, stream_ingest_status(spark, sf01, str(tmp_path / "s")).collect()))
+    assert first == again and "saved" in repr(first)
