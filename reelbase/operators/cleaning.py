@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.schemas import COMPLETENESS_COLUMNS
-
 
 def has_valid_key(id_col: str = "id", title_col: str = "title") -> Column:
     """A non-NULL id and a title that is neither NULL nor only spaces."""
@@ -55,55 +53,3 @@ def latest_per_key(df: DataFrame, key: str = "id", time_col: str = "fetched_at",
 def non_null_count(cols: Sequence[str]) -> Column:
     """Number of non-NULL values among ``cols`` (NaN counts as present)."""
     return F.expr(" + ".join(f"CAST(`{c}` IS NOT NULL AS INT)" for c in cols))
-
-
-def min_completeness(df: DataFrame, min_cols: int = 10,
-                     cols: Sequence[str] = tuple(COMPLETENESS_COLUMNS)) -> DataFrame:
-    """Keep rows with at least ``min_cols`` non-NULL values among ``cols``."""
-    return df.where(non_null_count(cols) >= min_cols)
-
-
-def released_only(df: DataFrame, status_col: str = "status",
-                  value: str = "Released") -> DataFrame:
-    """Keep status exactly ``value`` (case-sensitive), then drop the column."""
-    return df.where(F.col(status_col) == value).drop(status_col)
-
-
-def zero_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Zero becomes NULL in ``cols``; negative values stay."""
-    return df.withColumns({c: F.when(F.col(c) != 0, F.col(c)) for c in cols})
-
-
-def mask_unvoted_rating(df: DataFrame, rating: str = "vote_average",
-                        votes: str = "vote_count") -> DataFrame:
-    """A rating backed by zero votes becomes NULL; a NULL count keeps it."""
-    return df.withColumn(rating, F.when(F.col(votes) == 0, F.lit(None).cast("double"))
-                         .otherwise(F.col(rating)))
-
-
-def to_millions(df: DataFrame, cols: Sequence[str] = ("budget", "revenue"),
-                suffix: str = "_musd") -> DataFrame:
-    """Add ``<col>_musd`` = value / 1,000,000 (unrounded; NULL stays NULL)."""
-    return df.withColumns({f"{c}{suffix}": F.col(c) / F.lit(1_000_000.0) for c in cols})
-
-
-# Stored types of the flat movie columns; text that does not parse becomes NULL.
-MOVIE_TYPES = {"id": "bigint", "vote_count": "bigint", "budget": "double", "revenue": "double",
-               "popularity": "double", "runtime": "double", "vote_average": "double"}
-
-
-def enforce_types(df: DataFrame, types: dict[str, str] | None = None,
-                  date_cols: Sequence[str] = ("release_date",),
-                  date_format: str = "yyyy-MM-dd") -> DataFrame:
-    """Cast flat columns with ``try_cast`` and parse dates; present columns only."""
-    types = MOVIE_TYPES if types is None else types
-    present = set(df.columns)
-    casts = {c: F.col(c).try_cast(t) for c, t in types.items() if c in present}
-    casts.update({c: F.try_to_date(F.col(c).cast("string"), date_format)
-                  for c in date_cols if c in present})
-    return df.withColumns(casts)
-
-
-def dedupe_by_key(df: DataFrame, key: str = "id") -> DataFrame:
-    """Keep one arbitrary row per key (use ``latest_per_key`` when an order matters)."""
-    return df.dropDuplicates([key])

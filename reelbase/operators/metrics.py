@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbase.functions.columns import split_tokens
 from reelbase.operators.checks import require_numbers
 
 
@@ -22,14 +21,3 @@ def profit_roi(df: DataFrame, revenue: str = "revenue_musd",
         "profit_musd": r - b,
         "roi": F.when(b != 0, F.try_divide(r, b)),
     })
-
-
-def franchise_flag(df: DataFrame, collection: str = "belongs_to_collection") -> DataFrame:
-    """``is_franchise``: the movie belongs to a collection; never NULL."""
-    return df.withColumn("is_franchise", F.col(collection).isNotNull())
-
-
-def token_arrays(df: DataFrame, cols: dict[str, str] | None = None) -> DataFrame:
-    """Add array versions of pipe-string columns (default genres and cast)."""
-    cols = cols or {"genres_arr": "genres", "cast_arr": "cast"}
-    return df.withColumns({name: split_tokens(src) for name, src in cols.items()})

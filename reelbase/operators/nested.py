@@ -139,24 +139,3 @@ def movie_columns(bronze: DataFrame, cast_top_n: int = DEFAULT_CAST_TOP_N,
     if keep:
         return bronze.select(*[F.expr(e) for e in movie_column_exprs(cast_top_n)], *keep)
     return bronze.selectExpr(*movie_column_exprs(cast_top_n))
-
-
-def flatten_credits(bronze: DataFrame) -> DataFrame:
-    """``id``, ``cast_arr`` and ``crew_arr``: the movie id with its credit arrays."""
-    return bronze.select(F.col("movie.id").alias("id"), F.col("credits.cast").alias("cast_arr"),
-                         F.col("credits.crew").alias("crew_arr"))
-
-
-def collection_name(collection: Column) -> Column:
-    """The collection struct's name; blank gives NULL."""
-    return blank_to_null(collection.getField("name"))
-
-
-def attach_credits(movies: DataFrame, credits: DataFrame, key: str = "id") -> DataFrame:
-    """Left outer equi-join of movie columns to credit columns on ``key``.
-
-    The Silver build does not need it (credits come from the same Bronze
-    row), but separately flattened tables can be joined with it; NULL keys
-    match nothing and Spark picks the join strategy from the sizes.
-    """
-    return movies.join(credits, key, "left")

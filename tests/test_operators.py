@@ -21,39 +21,21 @@ def test_require_rows(spark):
         require_rows(spark.createDataFrame([], "a int"), "somewhere")
 
 
-def test_enforce_types_and_millions(spark):
-    df = spark.createDataFrame([("7", "x", "2019-02-30", "12.5")],
-                               "budget string, runtime string, release_date string, "
-                               "popularity string")
-    r = cleaning.to_millions(cleaning.enforce_types(df), ["budget"]).first()
-    assert r["budget"] == 7.0 and r["runtime"] is None and r["release_date"] is None
-    assert r["popularity"] == 12.5 and r["budget_musd"] == 7e-6
-
-
-def test_zero_to_null_and_rating_mask(spark):
-    df = spark.createDataFrame([(0.0, -3.0, 0, 7.0), (5.0, 0.0, None, 6.0)],
-                               "budget double, revenue double, vote_count long, "
-                               "vote_average double")
-    out = cleaning.mask_unvoted_rating(cleaning.zero_to_null(df, ["budget", "revenue"]))
-    assert [tuple(r) for r in out.collect()] == [(None, -3.0, 0, None), (5.0, None, None, 6.0)]
-
-
-def test_flatten_and_attach_credits(spark):
-    b = bronze(spark, [("a", movie(id=1), credits(cast=("X",)), 1),
-                       ("b", movie(id=2), None, 1)])
-    flat = nested.flatten_credits(b)
-    assert flat.columns == ["id", "cast_arr", "crew_arr"]
-    movies = b.select(F.col("movie.id").alias("id"),
-                      nested.collection_name(F.col("movie.belongs_to_collection")).alias("c"))
-    joined = nested.attach_credits(movies, nested.credit_features(b).drop("file_name"))
-    got = {r["id"]: r["cast"] for r in joined.collect()}
-    assert got == {1: "X", 2: None}
-
-
-def test_dedupe_and_latest(spark):
+def test_text_numbers_zeros_and_unvoted_ratings(spark):
+    rows = nested.movie_columns(bronze(spark, [
+        ("a", movie(id=1, budget=7, revenue=0, runtime=0, release_date="2019-02-30"), None, 1),
+        ("b", movie(id=2, budget=-3, vote_count=0), credits(cast=("X",)), 1),
+        ("c", movie(id=3, vote_count=None), None, 1)])).collect()
+    one, two, three = sorted(rows, key=lambda r: r["id"])
+    assert one["budget_musd"] == 7e-6 and one["revenue_musd"] is None and one["runtime"] is None
+    assert one["release_date"] is None and one["cast"] is None
+    assert two["budget"] == -3.0 and two["vote_average"] is None and two["cast"] == "X"
+    assert three["vote_average"] == 7.0
+
+
+def test_latest_version_per_key(spark):
     df = spark.createDataFrame([(1, 10, "a"), (1, 20, "b"), (1, 20, "c"), (2, None, "d")],
                                "id long, fetched_at long, file_name string")
-    assert cleaning.dedupe_by_key(df).count() == 2
     got = {r["id"]: r["file_name"] for r in cleaning.latest_per_key(df).collect()}
     assert got == {1: "c", 2: "d"}
 

@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from reelbase.functions.columns import join_field, split_tokens
 from reelbase.plans import gold, history, silver
@@ -24,16 +23,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf01, job):
     assert results[0] == results[1] == results[2]
 
 
-def test_cleaning_is_idempotent(spark, sf01):
-    s = silver.silver(spark, sf01)
-    # Re-applying the row rules to Silver rows (as single versions) keeps them all.
-    again = s.withColumns({"status": F.lit("Released"), "budget": F.col("budget_musd"),
-                           "revenue": F.col("revenue_musd"), "fetched_at": F.lit(1),
-                           "file_name": F.col("id").cast("string")})
-    from reelbase.operators.cleaning import (drop_invalid_keys, latest_per_key,
-                                             min_completeness, released_only)
-    kept = released_only(min_completeness(latest_per_key(drop_invalid_keys(again)), 10))
-    assert kept.count() == s.count()
+def test_repeated_bundles_do_not_change_silver(spark, sf01):
+    once = spark.read.parquet(f"{sf01}/film_bundles.parquet")
+    results = [sorted(map(repr, silver.silver_from_bronze(b).collect())) for b in (once, once.unionByName(once))]
+    assert results[0] == results[1]
 
 
 names = st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(
