@@ -53,8 +53,9 @@ class IdEncoder:
         self.known: dict[str, bytes | None] = {}
         self.cache_parts = cache_parts
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        """The library's ids, without the character positions that it can track as well."""
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
 
     def _learn(self, parts: list[str]) -> None:
         """Ids of parts, each with a space before it: one call for all, cut by the tokens' lengths."""
@@ -65,7 +66,7 @@ class IdEncoder:
             else:
                 good.append(part)
         if good:
-            ids = np.array(self.library.encode(" " + " ".join(good), add_special_tokens=False).ids, "<u2")
+            ids = self._ids(" " + " ".join(good))
             ends = np.cumsum(self.size[ids])
             cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) + 1 for p in good])) + 1
             raw, start = ids.tobytes(), 0
@@ -82,9 +83,9 @@ class IdEncoder:
         for text, parts in zip(texts, split):
             ids = [known[p] for p in parts[1:]] if parts else [None]
             if None in ids or not parts[0] or parts[0][-1].isspace():
-                out.append(self._whole(text))
+                out.append(self._ids(text).tobytes())
             else:
-                out.append(self._whole(parts[0]) + b"".join(ids))
+                out.append(self._ids(parts[0]).tobytes() + b"".join(ids))
         return out
 
 
