@@ -10,17 +10,18 @@ logarithmic number of times while the corpus grows.
 A line's key is the line without ASCII white space at its ends and with A-Z in
 lower case, hashed to 128 bits. Lines without a key (blank lines) are never
 counted nor dropped. A NULL or empty text is one empty line. Each row counts
-as a document, repeated rows too; a line repeated within a document counts
-once. Runs hold counts, not documents, so a line that a third of all documents
+as a document, repeated rows too, unless groups of documents are given; a line
+repeated within a document counts once. Runs hold counts, not documents, so a line that a third of all documents
 hold is a single row of a run.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.llm.common import documents, map_rows, utf8
+from reelbase.llm.near_dedup import near_duplicates, with_unique_ids
 from reelbase.session import work_dir
 
 MIN_DOCS = 10
@@ -122,31 +123,49 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, id_col: str = "doc_id", t
 
 def index_lines(docs: DataFrame, text_col: str = "text", min_docs: int = MIN_DOCS, batches: int = BATCHES) -> LineRuns:
     """Runs over all ``docs``, taken in as ``batches`` batches after one pass over the texts."""
-    spark = docs.sparkSession
+    # The scan's partition decides the batch, as files arriving one after the other would.
+    keys = line_keys(docs, {"batch": _batch(batches)}, text_col).select("batch", "key")
+    return _index_keys(keys, min_docs, batches)
+
+
+def index_group_lines(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                      min_docs: int = MIN_DOCS, batches: int = BATCHES) -> LineRuns:
+    """Runs that count a line once for each group of documents that holds it.
+
+    ``groups`` has ``id_col`` and ``component_id``; a document that it leaves out is a
+    group of its own. Ids must be unique.
+    """
+    members = groups.select(F.col(id_col).alias("_id"), F.col("component_id").alias("_group"))
+    keys = (line_keys(docs, {"_id": F.col(id_col).cast("long")}, text_col).join(members, "_id", "left")
+            .select(F.coalesce("_group", "_id").alias("_group"), "key").distinct())
+    return _index_keys(keys.select(_batch(batches).alias("batch"), "key"), min_docs, batches)
+
+
+def _batch(batches: int) -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(batches))
+
+
+def _index_keys(keys: DataFrame, min_docs: int, batches: int) -> LineRuns:
+    spark = keys.sparkSession
     runs = LineRuns(spark, min_docs=min_docs)
     landed = f"{runs.folder}/landed"
-    batch = F.pmod(F.spark_partition_id(), F.lit(batches))
-    # The scan's partition decides the batch, as files arriving one after the other would.
-    line_keys(docs, {"batch": batch}, text_col).select("batch", "key").write.partitionBy("batch").parquet(landed)
+    keys.write.partitionBy("batch").parquet(landed)
     stored = spark.read.schema("key binary, batch int").parquet(landed)
     for i in range(batches):
         runs.add(stored.where(F.col("batch") == i).select("key"))
     return runs
 
 
-def strip_boilerplate(docs: DataFrame, max_share: float = 0.25, id_col: str = "doc_id", text_col: str = "text"
-                      ) -> DataFrame:
-    """``docs`` without common lines, where these are at most ``max_share`` of the text.
+def strip_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the lines that many documents share, whatever their part of a text.
 
-    Text that is mostly common lines is a copy of other documents rather than a
-    document with boilerplate; it stays whole, for a later step to judge as a whole.
+    Near copies count as one document here: lines that only copies of one text
+    hold are no boilerplate, and stay for a later step to judge the copies as a whole.
     """
-    kept = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    cleaned = drop_common_lines(kept, index_lines(docs, text_col), "_id", "_text")
-    whole = F.col("row")[text_col]
-    few = F.char_length("_text") >= (1 - max_share) * F.char_length(whole)
-    text = F.when(few, F.col("_text")).otherwise(whole)
-    return cleaned.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+    rows, row_id = with_unique_ids(docs, id_col)
+    copies = near_duplicates(rows, row_id, text_col).where(~F.col("kept"))
+    runs = index_group_lines(rows, copies, row_id, text_col)
+    return drop_common_lines(rows, runs, row_id, text_col).select(*docs.columns)
 
 
 def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -317,6 +317,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def with_unique_ids(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that tells all rows apart.
+
+    That is ``id_col`` where no id is missing or repeated. Otherwise the rows are
+    numbered in a further column and stored, so that the numbers stay the same.
+    """
+    faults = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n")).where("id IS NULL OR n > 1")
+    if faults.isEmpty():
+        return docs, id_col
+    return cut_lineage(docs.withColumn("_row_number", F.monotonically_increasing_id())), "_row_number"
+
+
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the document of the smallest id from each group."""
     copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
