@@ -8,8 +8,10 @@ The paths that reach a share of the best one mark the content; the innermost
 element around them is the article, and its blocks are kept in page order,
 short ones such as headings too.
 
-Elements that never hold an article's text (menus, headers, footers, forms,
-scripts and the like) are left out by tag, role or class before. NULL and empty
+Elements that never hold an article's text (menus, headers, footers, scripts and
+the like) are left out by tag before. Forms, and elements whose class, id or role
+speaks of menus, comments or advertising, are left out unless they are wrappers:
+those that hold the page's article, or most of its running text. NULL and empty
 pages, and pages with such elements only, give an empty text. Character
 references are decoded; white space inside a block becomes one space. Repeated
 rows are extracted one by one.
@@ -28,6 +30,7 @@ from reelbase.llm.common import map_rows
 from reelbase.sources.tables import load
 
 KEEP_SHARE = 0.25  # of the best path's ratio
+RUNNING_TEXT = 80  # characters in sentences that make running text
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -35,6 +38,7 @@ _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 _SPACES = re.compile(r"\s+")
 _MARKS = re.compile(r"[.,;:!?。，！？…]")
 _NAME_PARTS = re.compile(r"[a-z]+")
+_HEADING = re.compile(r"h[1-6]")
 
 # Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -44,7 +48,7 @@ _RAW = set("script style textarea title noscript template iframe xmp".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span "
               "strike strong sub sup time tt u var wbr".split())
 # Elements that are never article text.
-_OUTSIDE_TAGS = set("head nav header footer aside form button select dialog menu svg object canvas".split()) | _RAW
+_OUTSIDE_TAGS = set("head nav header footer aside button select dialog menu svg object canvas".split()) | _RAW
 # Words in a class, id or role that mark such an element.
 _OUTSIDE_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                      "complementary contentinfo cookie cookies consent disqus footer form header menu modal nav "
@@ -58,20 +62,65 @@ _ENDED_BY = {"p": set("address article aside blockquote div dl fieldset figure f
 _SCOPES = set("ul ol dl table select article section div main body".split())
 
 
-def _outside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _OUTSIDE_TAGS and not (tag == "header" and inside_article):
-        return True
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        words = set(_NAME_PARTS.findall("".join(values).lower())) - ({"header"} if inside_article else set())
-        if tag not in ("html", "body", "article", "main") and words & _OUTSIDE_NAMES:
-            return True
-    return False
+def _doubt(tag: str, attributes: str, inside_article: bool) -> int:
+    """How surely an element is no article text: 0 not at all, 1 by a part of a name or as a form, 2 by a whole name.
+
+    Inside an article, parts of names say nothing (``related-work`` is a chapter), nor do the ids of headings.
+    """
+    if tag in ("html", "body", "article", "main"):
+        return 0
+    doubt = int(tag == "form")
+    for kind, *values in _ATTRIBUTE.findall(attributes):
+        if inside_article and kind.lower() == "id" and _HEADING.fullmatch(tag):
+            continue
+        for name in "".join(values).lower().split():
+            words = set(_NAME_PARTS.findall(name))
+            known = words & _OUTSIDE_NAMES - ({"header"} if inside_article else set())
+            if known and known == words:
+                return 2
+            if known and not inside_article:
+                doubt = 1
+    return doubt
+
+
+def _without_doubtful(blocks: list[tuple], doubts: dict[int, int]) -> list[tuple]:
+    """``blocks`` outside of all doubtful elements that are not wrappers.
+
+    Only the text of the page's article counts, where it has a single one or a main
+    element, else all text in sentences. An element of doubtful name is a wrapper if it holds
+    most of that; one whose whole name speaks against it, if there is hardly any elsewhere.
+    """
+    mains = {n for tags, numbers, _ in blocks for t, n in zip(tags, numbers) if t == "main"}
+    articles = {numbers[tags.index("article")] for tags, numbers, _ in blocks if "article" in tags}
+    article = mains or (articles if len(articles) == 1 else set())
+    least = 0 if article else RUNNING_TEXT
+    while doubts:
+        plain, plain_in, all_in = 0, defaultdict(int), defaultdict(int)
+        for _, numbers, text in blocks:
+            if not (article.intersection(numbers) if article else _MARKS.search(text)):
+                continue
+            around = [n for n in numbers if n in doubts]
+            sure = any(doubts[n] == 2 for n in around)
+            plain += 0 if sure else len(text)
+            for n in around:
+                all_in[n] += len(text)
+                plain_in[n] += 0 if sure else len(text)
+        wrappers = {n for n, size in plain_in.items() if size > least and 2 * size > plain}
+        if not wrappers and plain < RUNNING_TEXT:
+            largest = max(all_in, key=all_in.get, default=None)  # the outermost of equals comes first
+            if largest is not None and all_in[largest] > max(least, plain):
+                wrappers = {largest}
+        if not wrappers:
+            break
+        doubts = {n: doubt for n, doubt in doubts.items() if n not in wrappers}
+    return [b for b in blocks if not any(n in doubts for n in b[1])]
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
     """Tag path, element path (numbers in page order) and text of all blocks outside of menus and the like."""
     stack: list[tuple[str, int, bool]] = []  # tag, number, outside
     blocks, parts, at, number, where = [], [], 0, 0, None
+    doubts: dict[int, int] = {}
 
     def close_block() -> None:
         nonlocal where
@@ -119,8 +168,13 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
         if tag not in _INLINE:
             close_block()
         number += 1
-        outside = bool(stack and stack[-1][2]) or _outside(
-            tag, match[3], any(t in ("article", "main") for t, _, _ in stack))
+        inside_article = any(t in ("article", "main") for t, _, _ in stack)
+        outside = bool(stack and stack[-1][2]) or tag in _OUTSIDE_TAGS and not (tag == "header" and inside_article)
+        if not outside and (doubt := _doubt(tag, match[3], inside_article)):
+            if tag in _INLINE:
+                outside = True  # part of a line, no wrapper
+            else:
+                doubts[number] = doubt
         if tag in _RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -128,7 +182,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]
             stack.append((tag, number, outside))
     add(page[at:])
     close_block()
-    return blocks
+    return _without_doubtful(blocks, doubts) if doubts else blocks
 
 
 def content(page: str, keep_share: float = KEEP_SHARE) -> str:

@@ -21,6 +21,24 @@ def test_article_only():
     assert content(PAGE) == f"A & B\n\nFirst part bold {long}\n\nSecond.\n\nOne\n\nTwo"
 
 
+def test_wrappers_stay():
+    long, text = LONG.strip(), f"<p>{LONG}</p><p>{LONG}</p>"
+    both = f"{long}\n\n{long}"
+    aside = f'<div class="comments"><p>Reader: {LONG * 5}</p></div>'
+    for start, end in (('<div class="has-sidebar">', "</div>"), ("<form>", "</form>"), ('<div class="menu">', "</div>"),
+                       ('<form><div id="page-with-nav">', "</div></form>")):
+        assert content(f"<body>{start}{text}{end}</body>") == both
+        assert content(f"<body>{start}<article>{text}</article>{aside}{end}{aside}</body>") == both
+        assert content(f"<body>{start}<article>Short</article>{end}</body>") == "Short"
+    assert content(f"<body><div>{text}</div>{aside}<form><p>Your name.</p></form></body>") == both
+
+
+def test_names_inside_an_article():
+    page = (f'<article><h2 id="share-prices">Prices</h2><p>{LONG}</p><h2 id="comments">Words</h2>'
+            f'<section id="related-work"><p>{LONG}</p></section><div class="social share"><p>{LONG}</p></div></article>')
+    assert content(page) == f"Prices\n\n{LONG.strip()}\n\nWords\n\n{LONG.strip()}"
+
+
 def test_odd_pages(spark):
     pages = ["", None, "just text", "<p>open", "<nav><p>menu</p></nav>", "<", "<!-- x", "<script>1", f"<p>{'word. ' * 50_000}</p>"]
     frame = spark.createDataFrame(list(enumerate(pages)), "row long, html string")
