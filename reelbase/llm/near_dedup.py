@@ -23,7 +23,8 @@ threshold miss all buckets with a probability below 1e-6.
 Words are split at ASCII white space, with A-Z in lower case. Fewer than five
 words are one shingle. NULL, empty and blank texts have no shingles and are
 linked with nothing. Rows that repeat a document id count as linked. Rows without
-an id are linked with nothing, stay, and have a NULL component.
+an id are linked with nothing and have a NULL component. Where copies are dropped,
+such rows are numbered first, so that their texts alone decide.
 """
 
 from __future__ import annotations
@@ -330,9 +331,21 @@ def with_unique_ids(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame,
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id from each group."""
-    copies = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    """``docs`` with exactly one row from each group: one of the smallest id.
+
+    Groups are those of the texts alone, so copies with a repeated or missing id go
+    too, and different texts that share an id stay.
+    """
+    rows, row_id = with_unique_ids(docs, id_col)
+    groups = near_duplicates(rows, row_id, text_col)
+    if row_id == id_col:
+        copies = groups.where(~F.col("kept")).select(id_col)
+    else:
+        order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), F.col(row_id).alias("row"))
+        groups = cut_lineage(groups.select(row_id, "component_id").join(rows.select(row_id, id_col), row_id))
+        first = groups.groupBy("component_id").agg(F.min(order)["row"].alias(row_id))
+        copies = groups.select(row_id).join(first, row_id, "left_anti")
+    return rows.join(copies, row_id, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

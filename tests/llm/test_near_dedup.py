@@ -58,6 +58,15 @@ def test_missing_ids_and_empty_table(spark):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c"), (3, "A b c"), (3, "a b c"), (None, "a b c"), (None, "d e"), (None, "d  e"),
+            (3, "another text"), (5, None), (5, "")]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    kept = near_dedup.drop_near_duplicates(docs)
+    got = sorted((r.doc_id or 0, " ".join((r.text or "").lower().split())) for r in kept.collect())
+    assert got == [(0, "d e"), (3, "a b c"), (3, "another text")] + [(5, "")] * 4
+
+
 def test_likely_similarity_is_close():
     rng = np.random.default_rng(1)
     for share in (0.3, 0.6, 0.9):
