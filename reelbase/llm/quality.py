@@ -9,6 +9,10 @@ All steps are Spark SQL functions. Words are runs of characters other than
 ASCII white space. A NULL or empty text has no words and measures 0
 everywhere. Repeated rows are judged one by one; columns besides the id and
 the text are not read.
+
+Words are long only where spaces end them: Chinese, Japanese or Thai texts have none, so
+the upper bound on the length of words is for texts that are mostly in other scripts.
+``n_unspaced`` counts the characters of such scripts where that bound is passed, else it is 0.
 """
 
 from __future__ import annotations
@@ -28,12 +32,16 @@ RULES = {
     "few_words": "n_words < 20",
     "repeated_windows": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+    "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words AND 2 * n_unspaced <= word_chars",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "stutter": "10 * n_echo_words > 3 * n_words",
 }
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
-            "n_echo_words"]
+            "n_echo_words", "n_unspaced"]
+
+# Characters of scripts that don't separate words by spaces, with their punctuation.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+            r"\u3001-\u303F\u30FC\uFF01-\uFF0F\uFF1A-\uFF20]")
 
 
 @dataclass(frozen=True)
@@ -92,15 +100,18 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     words = F.filter(F.split(trimmed, f"[{WHITE}]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{WHITE}]"))
     parts = docs.select(F.col(id_col), text.alias("text"), words.alias("words"), lines.alias("lines"))
+    word_chars = F.char_length(F.array_join("words", ""))
     measured = parts.select(
         F.col(id_col),
         F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        word_chars.cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         let(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
-        let(F.col("words"), _echoes).cast("long").alias("n_echo_words"))
+        let(F.col("words"), _echoes).cast("long").alias("n_echo_words"),
+        F.when(word_chars > 20 * F.size("words"), F.regexp_count("text", F.lit(UNSPACED))).otherwise(0)
+        .cast("long").alias("n_unspaced"))
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     failed = bits[0]
     for bit in bits[1:]:

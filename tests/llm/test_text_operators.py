@@ -52,6 +52,15 @@ def test_quality_policies(spark):
     assert quality.ablation(ledger.limit(0), quality.BASE).count() == 2
 
 
+def test_long_words_only_where_spaces_end_them(spark):
+    chinese, thai = "这是一段没有空格的普通文字，它说的是天气。", "ข้อความนี้ไม่มีช่องว่างระหว่างคำ"
+    values = [" ".join(f"{i}{part * 2}" for i in range(25)) for part in (chinese, thai, "abcdefghijklm", "ab文")]
+    bit = 1 << list(quality.RULES).index("word_length")
+    got = {r.doc_id: r.failed_rules & bit for r in quality.quality_ledger(frame(spark, values)).collect()}
+    assert got == {0: 0, 1: 0, 2: bit, 3: 0}
+    assert {r.doc_id for r in quality.keep_passing(frame(spark, values)).collect()} == {0, 1, 3}
+
+
 def test_common_lines_go(spark):
     values = texts()
     docs = frame(spark, values)
