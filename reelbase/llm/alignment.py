@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import pickle
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -130,37 +131,69 @@ class _Words:
 
         # One virtual text of all words, in which lost ones take no room.
         size = np.where(lost, 0, [len(words[i].encode()) + 1 for i in order]).astype(np.int64)
-        self.ends, start, all_tokens, at = np.cumsum(size), 0, [], 0
+        ends, start, all_tokens, at = np.cumsum(size), 0, [], 0
         for part, tokens in parts:
             if tokens:
                 all_tokens.append(Tokens(tokens.a, tokens.a_end + start, tokens.b, tokens.b_end + start))
             at += len(part)
-            start = int(self.ends[at - 1])
+            start = int(ends[at - 1])
         tokens = Tokens(*map(np.concatenate, zip(*all_tokens))) if all_tokens else Tokens(*[np.empty(0, np.int64)] * 4)
         group_ends = tokens.common_ends()
         self.links, first = links(tokens)
-        self.link_word = np.searchsorted(self.ends, tokens.a_end[first])
         self.n_a, self.n_b, self.n_groups, self.n_links = (
-            np.diff(np.searchsorted(x, self.ends, side="right"), prepend=0)
+            np.diff(np.searchsorted(x, ends, side="right"), prepend=0)
             for x in (tokens.a_end, tokens.b_end, group_ends, tokens.a_end[first]))
         offsets = np.append(0, np.cumsum(self.n_groups)).astype(np.int32)
         self.text = pc.binary_join(pa.ListArray.from_arrays(offsets, group_texts(tokens, group_ends)), ";")
 
-    def sums(self, of_words: np.ndarray) -> np.ndarray:
+    def sums(self, of_words: np.ndarray) -> pa.Array:
         """Totals of each text."""
-        return np.bincount(self.doc, of_words[self.codes], len(self.n_words)).astype(np.int64)
+        return pa.array(np.bincount(self.doc, of_words[self.codes], len(self.n_words)).astype(np.int64))
 
     def digests(self) -> list[str]:
         offsets = np.append(0, np.cumsum(self.n_words)).astype(np.int32)
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self.text.take(pa.array(self.codes))), ";")
         return [_digest(x) for x in joined.cast(pa.binary()).to_pylist()]
 
-    def doc_links(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Text and link for every occurrence of the links that ``chosen`` marks."""
-        of_word = np.bincount(self.link_word[chosen], minlength=len(self.ends))
+    def all_links(self) -> _Links:
+        pairs, link = np.unique(self.links, return_inverse=True)
+        return _Links(pairs, *[x.astype(np.int32) for x in (link, self.n_links, self.codes, self.n_words)])
+
+
+@dataclass
+class _Links:
+    """The links of some texts, by their distinct words: small enough to store."""
+
+    pairs: np.ndarray
+    link: np.ndarray  # of all words one after the other, as places in ``pairs``
+    n_links: np.ndarray  # of each word
+    codes: np.ndarray  # the words of all texts
+    n_words: np.ndarray  # of each text
+
+    def _occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and pair for every occurrence of the links that ``chosen`` marks."""
+        word = np.repeat(np.arange(len(self.n_links)), self.n_links)
+        of_word = np.bincount(word[chosen], minlength=len(self.n_links))
         start, n = np.cumsum(of_word) - of_word, of_word[self.codes]
         at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - start[self.codes], n)
-        return np.repeat(self.doc, n), self.links[chosen][at]
+        return np.repeat(np.repeat(np.arange(len(self.n_words)), self.n_words), n), self.link[chosen][at]
+
+    def count(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs and how many of the texts hold each."""
+        doc, held = self._occurrences(np.ones(len(self.link), bool))
+        held = np.unique(doc * len(self.pairs) + held) % max(len(self.pairs), 1)
+        n = np.bincount(held, minlength=len(self.pairs))
+        return self.pairs[n > 0], n[n > 0]
+
+    def look_up(self, counts: _Counts) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For each text, links that are best, the sum of counts, and the links that aren't held."""
+        n, best, rare = counts.find(self.pairs)
+        word = np.repeat(np.arange(len(self.n_links)), self.n_links)
+        doc = np.repeat(np.arange(len(self.n_words)), self.n_words)
+        sums = [np.bincount(doc, np.bincount(word, x[self.link], len(self.n_links))[self.codes], len(self.n_words)).astype(np.int64)
+                for x in (best, n)]
+        doc, left = self._occurrences(rare[self.link])
+        return *sums, np.split(self.pairs[left], np.searchsorted(doc, np.arange(1, len(self.n_words))))
 
 
 def _digest(groups: bytes) -> str:
@@ -183,7 +216,7 @@ class _Counts:
         return self.n[at] * held, self.best[at] & held, ~held
 
 
-_ROW = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, rare array<long>"
+_SIZES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def _in_slices(df: DataFrame, work: Callable[[Callable], Callable], schema: str) -> DataFrame:
@@ -254,24 +287,36 @@ def _aligned_long(rows: DataFrame, tokenizers) -> DataFrame:
     return cut_lineage(map_rows(level, close, "row long, groups binary"))
 
 
-def _pair_counts(short: DataFrame, long: DataFrame, tokenizers) -> DataFrame:
-    """(pair, n, best): documents that hold each pair, and whether no pair of its first id has more."""
-    def count():
+def _aligned_short(rows: DataFrame, tokenizers) -> DataFrame:
+    """Slices of texts: a list of (row, n_a, n_b, n_groups, n_links, groups_sha256), and the pickled links."""
+    names = ["row", *_SIZES, "groups_sha256"]
+    types = [rows.schema["row"].dataType.simpleString(), *["long"] * len(_SIZES), "string"]
+
+    def align():
         pair = TokenizerPair(*tokenizers.value)
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
             words = _Words(pair, [t or "" for t in batch.column("text").to_pylist()])
-            pairs, code = np.unique(words.links, return_inverse=True)
-            words.links = code  # small numbers sort faster
-            doc, held = words.doc_links(np.ones(len(code), bool))
-            held = np.unique(doc * max(len(pairs), 1) + held) % max(len(pairs), 1)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(held, minlength=len(pairs)))], ["pair", "n"])
+            sizes = [words.sums(getattr(words, c)) for c in _SIZES]
+            texts = pa.StructArray.from_arrays([batch.column("row"), *sizes, pa.array(words.digests(), pa.string())], names)
+            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(texts)], texts),
+                                               pa.array([pickle.dumps(words.all_links())], pa.binary())], ["texts", "links"])
         return run
 
+    return cut_lineage(_in_slices(rows, align, f"texts array<struct<{','.join(map(':'.join, zip(names, types)))}>>, links binary"))
+
+
+def _pair_counts(short: DataFrame, long: DataFrame) -> DataFrame:
+    """(pair, n, best): documents that hold each pair, and whether no pair of its first id has more."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x in batch.column("links"):
+                yield pa.RecordBatch.from_arrays([pa.array(y) for y in pickle.loads(x.as_py()).count()], ["pair", "n"])
+
     def pairs_of():
         return lambda c: {"pairs": [np.unique(pickle.loads(x).links).tolist() if x else [] for x in c["groups"].to_pylist()]}
 
-    counted = _in_slices(short.select("text"), count, "pair long, n long").where("n > 0").unionByName(
+    counted = short.select("links").mapInArrow(run, "pair long, n long").unionByName(
         map_rows(long.select("groups"), pairs_of, "pairs array<long>").select(F.explode("pairs").alias("pair"), F.lit(1).cast("long").alias("n")))
     counts = cut_lineage(counted.groupBy("pair").agg(F.sum("n").alias("n")))
     first = F.expr(f"pair DIV {PAIR}")
@@ -298,52 +343,44 @@ def align_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """(id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) of every row."""
     broadcast = docs.sparkSession.sparkContext.broadcast
     tokenizers = broadcast((vocabulary or tokenizer_file(VOCABULARY), model or tokenizer_file(MODEL)))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("row"), F.col(text_col).cast("string").alias("text"))
     is_long = F.coalesce(F.char_length("text") > LONG, F.lit(False))
-    short = rows.where(~is_long)
-    long = cut_lineage(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
-    aligned = _aligned_long(long, tokenizers)
-    counts = _pair_counts(short, aligned, tokenizers)
+    long = cut_lineage(rows.where(is_long).select(F.monotonically_increasing_id().alias("nth"), "row", "text"))
+    aligned = long.select("nth", "row").join(_aligned_long(long.select(F.col("nth").alias("row"), "text"), tokenizers)
+                                             .withColumnRenamed("row", "nth"), "nth")
+    short = _aligned_short(rows.where(~is_long), tokenizers)
+    counts = _pair_counts(short, aligned)
     frequent, least = _frequent(counts, held_pairs)
     held = broadcast(frequent)
-    id_type = rows.schema["id"].dataType.simpleString()
-
-    def describe():
-        pair = TokenizerPair(*tokenizers.value)
 
-        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = _Words(pair, [t or "" for t in batch.column("text").to_pylist()])
-            n, best, rare = held.value.find(words.links)
-            of_words = [np.bincount(words.link_word, x, len(words.ends)) for x in (best, n)]
-            doc, links_left = words.doc_links(rare)
-            offsets = np.searchsorted(doc, np.arange(batch.num_rows + 1)).astype(np.int32)
-            return pa.RecordBatch.from_arrays(
-                [batch.column("id"), *[pa.array(words.sums(x)) for x in (words.n_a, words.n_b, words.n_groups, words.n_links, *of_words)],
-                 pa.array(words.digests(), pa.string()), pa.ListArray.from_arrays(offsets, pa.array(links_left, pa.int64()))],
-                ["id", *[c.split()[0] for c in _ROW.split(", ")]])
+    def look_up():
+        def run(c: dict) -> dict:
+            found = [pickle.loads(x).look_up(held.value) for x in c["links"].to_pylist()]
+            return {"texts": c["texts"], "found": [[{"n_best": b, "count_sum": n, "rare": r} for b, n, r in zip(*x)] for x in found]}
         return run
 
-    def describe_long():
-        def one(groups: bytes | None) -> tuple:
+    def look_up_long():
+        def one(groups: bytes | None) -> dict:
             if not groups:
-                return 0, 0, 0, 0, 0, 0, "", []
+                return dict.fromkeys([*_SIZES, "n_best", "count_sum"], 0) | {"groups_sha256": "", "rare": []}
             g: Groups = pickle.loads(groups)
             n, best, rare = held.value.find(g.links)
-            return g.n_a, g.n_b, g.n_groups, len(g.links), int(best.sum()), int(n.sum()), _digest(g.text.encode()), g.links[rare].tolist()
-
-        def run(c: dict) -> dict:
-            values = zip(*map(one, c["groups"].to_pylist()))
-            return {"id": c["id"]} | {name.split()[0]: list(v) for name, v in zip(_ROW.split(", "), values)}
-        return run
-
-    found = _in_slices(short, describe, f"id {id_type}, {_ROW}").unionByName(
-        map_rows(long.select("row", "id").join(aligned, "row").select("id", "groups"), describe_long, f"id {id_type}, {_ROW}"))
-    found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()))
-    rest = (found.select("row", F.explode("rare").alias("pair")).join(counts.where(F.col("n") < least), "pair")
-            .groupBy("row").agg(F.sum("n").alias("more_sum"), F.count_if("best").alias("more_best")))
-    return found.join(rest, "row", "left").select(
-        F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
+            return {"n_a": g.n_a, "n_b": g.n_b, "n_groups": g.n_groups, "n_links": len(g.links), "n_best": int(best.sum()),
+                    "count_sum": int(n.sum()), "groups_sha256": _digest(g.text.encode()), "rare": g.links[rare]}
+        return lambda c: {"row": c["row"], "found": [one(x) for x in c["groups"].to_pylist()]}
+
+    texts_type, row_type = short.schema["texts"].dataType.simpleString(), rows.schema["row"].dataType.simpleString()
+    found_type = "n_best:long,count_sum:long,rare:array<long>"
+    of_short = (map_rows(short, look_up, f"texts {texts_type}, found array<struct<{found_type}>>")
+                .select(F.explode(F.arrays_zip("texts", "found")).alias("x")).select("x.texts.*", "x.found.*"))
+    sizes_type = "".join(f"{c}:long," for c in _SIZES) + "groups_sha256:string"
+    of_long = (map_rows(aligned.select("row", "groups"), look_up_long, f"row {row_type}, found struct<{sizes_type},{found_type}>")
+               .select("row", "found.*"))
+    found = cut_lineage(of_short.unionByName(of_long).withColumn("nth", F.monotonically_increasing_id()))
+    rest = (found.select("nth", F.explode("rare").alias("pair")).join(counts.where(F.col("n") < least), "pair")
+            .groupBy("nth").agg(F.sum("n").alias("more_sum"), F.count_if("best").alias("more_best")))
+    return found.join(rest, "nth", "left").select(
+        F.col("row.id").alias(id_col), *_SIZES, (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more_sum", F.lit(0))).alias("count_sum"), "groups_sha256")
 
 
