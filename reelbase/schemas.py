@@ -110,6 +110,16 @@ SILVER_DDL = (
 )
 
 
+def field_names(dtype: DataType, path: str = "") -> list[str]:
+    """All fields at any depth, with dots between names and ``[]`` for the elements of a list."""
+    if isinstance(dtype, ArrayType):
+        return [f"{path}[]", *field_names(dtype.elementType, f"{path}[]")]
+    if isinstance(dtype, StructType):
+        inner = [(f"{path}.{f.name}" if path else f.name, f.dataType) for f in dtype.fields]
+        return [name for at, kind in inner for name in [at, *field_names(kind, at)]]
+    return []
+
+
 def lenient_schema(dtype: DataType) -> DataType:
     """The same shape with every numeric and boolean leaf read as text."""
     if isinstance(dtype, StructType):
