@@ -371,7 +371,7 @@ def align_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     texts_type, row_type = short.schema["texts"].dataType.simpleString(), rows.schema["row"].dataType.simpleString()
     found_type = "n_best:long,count_sum:long,rare:array<long>"
-    of_short = (map_rows(short, look_up, f"texts {texts_type}, found array<struct<{found_type}>>")
+    of_short = (map_rows(short, look_up, f"texts {texts_type}, found array<struct<{found_type}>>", slice_rows=1)
                 .select(F.explode(F.arrays_zip("texts", "found")).alias("x")).select("x.texts.*", "x.found.*"))
     sizes_type = "".join(f"{c}:long," for c in _SIZES) + "groups_sha256:string"
     of_long = (map_rows(aligned.select("row", "groups"), look_up_long, f"row {row_type}, found struct<{sizes_type},{found_type}>")

@@ -37,7 +37,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str,
+             slice_rows: int = _SLICE_ROWS) -> DataFrame:
     """Arrow-batched map: ``make`` runs once a task and returns a function of column lists.
 
     Batches are cut into slices of a few hundred rows before they become
@@ -48,8 +49,8 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow, work = to_arrow_schema(spark_schema), make()
         for batch in batches:
-            for at in range(0, batch.num_rows, _SLICE_ROWS):
-                part = batch.slice(at, _SLICE_ROWS)
+            for at in range(0, batch.num_rows, slice_rows):
+                part = batch.slice(at, slice_rows)
                 out = work({n: part.column(n) for n in part.schema.names})
                 yield pa.RecordBatch.from_arrays(
                     [out[f.name] if isinstance(out[f.name], pa.Array) and out[f.name].type == f.type

@@ -20,9 +20,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.llm.common import documents, map_rows, utf8
-from reelbase.llm.near_dedup import near_duplicates, with_unique_ids
-from reelbase.session import work_dir
+from reelbase.llm.common import documents, let, map_rows, utf8
+from reelbase.llm.near_dedup import likely_duplicates, with_unique_ids
+from reelbase.session import cut_lineage, work_dir
 
 MIN_DOCS = 10
 LEVEL_SIZE = 4
@@ -109,18 +109,29 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, id_col: str = "doc_id", t
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     mark = {"_id": F.col(id_col), "_print": F.xxhash64(text)}
-    drops = (line_keys(docs, mark, text_col).join(runs.common(), "key")
+    common = cut_lineage(runs.common())  # stored, so that a join partition with a very common key can be split
+    drops = (line_keys(docs, mark, text_col).join(common, "key")
              .groupBy("_id", "_print").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("_drop")))
     left = docs.select(F.struct("*").alias("_doc"), text.alias("_text"), *[c.alias(n + "_") for n, c in mark.items()])
     joined = left.join(drops, F.col("_id").eqNullSafe(F.col("_id_")) & (F.col("_print") == F.col("_print_")), "left")
     lines = F.split("_text", "\n")
-    kept = F.array_join(F.filter(lines, lambda line, i: ~F.array_contains("_drop", i)), "\n")
+    kept = let(lines, lambda all_lines: F.array_join(_without(all_lines, F.array_sort("_drop")), "\n"))
     new_text = F.when(F.col("_drop").isNull(), F.col("_doc")[text_col]).otherwise(kept)
     return joined.select(*[new_text.alias(c) if c == text_col else F.col("_doc")[c].alias(c) for c in docs.columns],
                          F.size(lines).cast("long").alias("_n_lines"),
                          F.coalesce(F.size("_drop"), F.lit(0)).cast("long").alias("_n_dropped"))
 
 
+def _without(lines: Column, dropped: Column) -> Column:
+    """``lines`` but for those at the ascending places ``dropped``: the stretches between them, one after the other."""
+    edges = F.concat(F.array(F.lit(-1)), dropped, F.array(F.size(lines)))
+
+    def stretches(at: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(at) - 1),
+                           lambda i: F.slice(lines, F.get(at, i - 1) + 2, F.get(at, i) - F.get(at, i - 1) - 1))
+    return F.flatten(let(edges, stretches))
+
+
 def index_lines(docs: DataFrame, text_col: str = "text", min_docs: int = MIN_DOCS, batches: int = BATCHES) -> LineRuns:
     """Runs over all ``docs``, taken in as ``batches`` batches after one pass over the texts."""
     # The scan's partition decides the batch, as files arriving one after the other would.
@@ -163,7 +174,7 @@ def strip_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hold are no boilerplate, and stay for a later step to judge the copies as a whole.
     """
     rows, row_id = with_unique_ids(docs, id_col)
-    copies = near_duplicates(rows, row_id, text_col).where(~F.col("kept"))
+    copies = likely_duplicates(rows, row_id, text_col).where(~F.col("kept"))
     runs = index_group_lines(rows, copies, row_id, text_col)
     return drop_common_lines(rows, runs, row_id, text_col).select(*docs.columns)
 

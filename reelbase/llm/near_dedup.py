@@ -289,13 +289,36 @@ def _clusters(nodes: DataFrame) -> DataFrame:
     return edge_components(cut_lineage(_links_in_groups(members, full, _likely_links)))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, component_id, kept): groups of near-duplicates by their smallest id."""
+def _sketched_clusters(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all rows, one node for each distinct set, and the clusters of nodes tied by likely links."""
     sketches = cut_lineage(sketch_documents(docs, id_col, text_col))
     known = sketches.where(F.col("print").isNotNull() & F.col("id").isNotNull())
     nodes = cut_lineage(known.groupBy("print").agg(F.min("id").alias("node"), F.first("n_shingles").alias("size"),
                                                    F.first("registers").alias("value")))
-    clusters = cut_lineage(_clusters(nodes.drop("print")))
+    return sketches, nodes, cut_lineage(_clusters(nodes.drop("print")))
+
+
+def _labelled(sketches: DataFrame, nodes: DataFrame, components: DataFrame, id_col: str) -> DataFrame:
+    """Every row with the component of its node."""
+    labelled = (nodes.select("print", "node").join(components, "node", "left")
+                .select("print", F.coalesce("component", "node").alias("component")))
+    out = sketches.select("id", "n_shingles", "print").join(labelled, "print", "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
+    return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                      F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def likely_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Like ``near_duplicates``, but from the sketches alone, which also tie some texts a little below the threshold.
+
+    It reads the texts once and suits uses that drop no document by it.
+    """
+    return _labelled(*_sketched_clusters(docs, id_col, text_col), id_col)
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_shingles, component_id, kept): groups of near-duplicates by their smallest id."""
+    sketches, nodes, clusters = _sketched_clusters(docs, id_col, text_col)
 
     def make():
         def run(columns: dict) -> dict:
@@ -309,13 +332,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = map_rows(texts, make, "group long, node long, size long, value binary").where("size > 0")
     counts = clusters.groupBy(F.col("component").alias("group")).agg(F.count(F.lit(1)).alias("n"))
     links = cut_lineage(_links_in_groups(sets, counts, _exact_links))
-    components = edge_components(links)
-    labelled = (nodes.select("print", "node").join(components, "node", "left")
-                .select("print", F.coalesce("component", "node").alias("component")))
-    out = sketches.select("id", "n_shingles", "print").join(labelled, "print", "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return out.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                      F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    return _labelled(sketches, nodes, edge_components(links), id_col)
 
 
 def with_unique_ids(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
