@@ -23,6 +23,8 @@ from reelbase.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
+LINKS_A_TASK = 1 << 14  # fewer links than that are not worth a task and files of their own
+
 
 def edge_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in ``edges`` (a, b): the smallest node it is connected to.
@@ -39,15 +41,21 @@ def edge_components(edges: DataFrame) -> DataFrame:
     links = cut_lineage(edges.where(F.col("a") != F.col("b"))
                         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = state(links)
+
+    def packed(df: DataFrame) -> DataFrame:
+        """No more tasks than the links need, since every step of every round shuffles."""
+        return df.coalesce(max(1, -(-before[0] // LINKS_A_TASK)))
+
+    links = packed(links)
     while True:
         around = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = (links.select(F.col("b").alias("a"), F.col("a").alias("v")).join(smallest, "a")
-                 .select(F.col("v").alias("a"), F.col("m").alias("b"))).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        smallest = packed(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
+        large = packed(links.select(F.col("b").alias("a"), F.col("a").alias("v")).join(smallest, "a")
+                 .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+        least = packed(large.groupBy("a").agg(F.min("b").alias("m")))
         small = (large.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        links = cut_lineage(small)
+        links = cut_lineage(packed(small))
         after = state(links)
         if after == before:
             break
