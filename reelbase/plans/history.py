@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import history
 from reelbase.operators.nested import credit_features as credit_features_of
 from reelbase.plans.silver import write_table
-from reelbase.session import work_dir
+from reelbase.session import cut_lineage, work_dir
 from reelbase.sources import tables
 
 
@@ -88,17 +88,19 @@ def person_credits_of(bronze: DataFrame) -> DataFrame:
               .groupBy(F.col("movie.id").alias("movie_id"))
               .agg(F.max_by("credits", F.struct("fetched_at", "file_name")).alias("credits"))
               .where(F.col("credits").isNotNull()))
-    cast = latest.select("movie_id", F.posexplode("credits.cast").alias("position", "e")).select(
-        "movie_id", F.lit("cast").alias("role"), "position",
-        F.col("e.id").alias("person_id"), F.col("e.name").alias("name"),
-        F.lit("Actor").alias("job"), F.col("e.character").alias("character"),
-        F.col("e.order").alias("cast_order"))
-    crew = latest.select("movie_id", F.posexplode("credits.crew").alias("position", "e")).select(
-        "movie_id", F.lit("crew").alias("role"), "position",
-        F.col("e.id").alias("person_id"), F.col("e.name").alias("name"),
-        F.col("e.job").alias("job"), F.lit(None).cast("string").alias("character"),
-        F.lit(None).cast("int").alias("cast_order"))
-    return cast.unionByName(crew).withColumn("position", F.col("position").cast("int"))
+
+    def entries(role: str, job: Column | None) -> Column:
+        """The entries of one list in the shape of the result; an absent list has none."""
+        def entry(e: Column, i: Column) -> Column:
+            is_cast = role == "cast"
+            return F.struct(F.lit(role).alias("role"), i.cast("int").alias("position"), e["id"].alias("person_id"), e["name"].alias("name"),
+                            (e["job"] if job is None else job).alias("job"),
+                            (e["character"] if is_cast else F.lit(None).cast("string")).alias("character"),
+                            (e["order"] if is_cast else F.lit(None)).cast("int").alias("cast_order"))
+        return F.coalesce(F.transform(F.col("credits")[role], entry), F.array())
+
+    both = F.concat(entries("cast", F.lit("Actor")), entries("crew", None))
+    return latest.select("movie_id", F.inline(both))
 
 
 def person_credit_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,8 @@ def person_credit_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Range partitioning on (person_id, movie_id) clusters each person's
     credits while splitting a very frequent person over several files.
     """
-    credits = person_credits_of(tables.bronze(spark, data_dir))
+    # Stored first: range partitioning reads its input twice, to find the ranges and to deal the rows.
+    credits = cut_lineage(person_credits_of(tables.bronze(spark, data_dir)))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = (credits.repartitionByRange(n, "person_id", "movie_id")
                  .sortWithinPartitions("person_id", "movie_id"))
