@@ -1,5 +1,7 @@
 """Main text of pages and formatted conversations."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from reelbase.llm import chat
@@ -39,6 +41,26 @@ def test_names_inside_an_article():
     assert content(page) == f"Prices\n\n{LONG.strip()}\n\nWords\n\n{LONG.strip()}"
 
 
+def test_pages_without_telling_names():
+    """Only text and punctuation tell the article from what stands around it."""
+    long, menu = LONG.strip(), "<a href=/>Home</a> <a href=/n>News</a>"
+    imprint = "<div>© Site. All rights kept.</div>"
+    text = f"<p>{LONG}</p><p>Short.</p><h2>Part</h2><ul><li>One<li>Two</ul><p>{LONG}</p>"
+    article = f"Title\n\n{long}\n\nShort.\n\nPart\n\nOne\n\nTwo\n\n{long}"
+    plain = f"<body><div>{menu}</div><div><h1>Title</h1>{text}<div>{menu}</div></div>{imprint}</body>"
+    table = (f"<body><table><tr><td><ul><li>{menu}</ul></td><td><div class=c1><h1>Title</h1></div>"
+             f"<div class=c2>{text}</div></td></tr></table>{imprint}</body>")
+    assert content(plain) == content(table) == article
+    assert "rights" in content(plain, keep_share=0)
+
+
+def test_time_grows_with_the_page():
+    start = time.process_time()
+    for broken in ('<div class="menu">x.', "<b>", "<li>x", "<div></span>"):
+        content(broken * 10_000)
+    assert time.process_time() - start < 4
+
+
 def test_odd_pages(spark):
     pages = ["", None, "just text", "<p>open", "<nav><p>menu</p></nav>", "<", "<!-- x", "<script>1", f"<p>{'word. ' * 50_000}</p>"]
     frame = spark.createDataFrame(list(enumerate(pages)), "row long, html string")
