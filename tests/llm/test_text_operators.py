@@ -137,12 +137,20 @@ def test_bpe_on_documents(spark):
 def test_prefix_counts():
     counter = token_counts.PrefixCounter(tokenizer_file(token_counts.MODEL), cache_words=50)
     for text in strange_texts(2, 200, 12):
-        table = counter.table([text])[0]
+        table = counter.tables([text])[0]
         size = lambda t: len(counter.pieces.encode(t))
-        assert (int(table[-1]) if len(table) else 0) == size(text)
-        for n in range(len(text) + 1):
-            assert counter.count(text, table, n) == size(text[:n])
-        assert size(text[:counter.fits(text, table, 5)]) <= 5
+        assert table.tolist() == [size(text[:n]) for n in range(len(text) + 1)]
+        fits = token_counts.longest_prefix(table, 5)
+        assert size(text[:fits]) <= 5 and all(size(text[:n]) > 5 for n in range(fits + 1, len(text) + 1))
+
+
+def test_prefix_counts_without_spaces():
+    counter = token_counts.PrefixCounter(tokenizer_file(token_counts.MODEL))
+    for text in ("function(a,b){return a.length>b?this.value:null};" * 4, "今天天气很好，我们去公园散步。" * 6,
+                 "a" * 90, "x" + "  " * 40 + "theinternationalisation" * 5 + "▁🙂é\n" * 9):
+        table = counter.tables([text])[0]
+        assert table.tolist() == [len(counter.pieces.encode(text[:n])) for n in range(len(text) + 1)]
+        assert 0 < token_counts.longest_prefix(table, 10) < len(text)
 
 
 def test_token_counts_of_documents(spark):
