@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.operators import ranking, search, summaries
+from reelbase.operators.history import sequence
 from reelbase.operators.profiling import distinct_tokens, token_counts, value_counts
 from reelbase.plans.silver import kpi, silver
 
@@ -288,6 +289,17 @@ def franchise_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.franchise_timeline(kpi(spark, data_dir))
 
 
+def collection_member_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years between consecutive releases of each collection, which show the dormant ones."""
+    dated = (silver(spark, data_dir).select("belongs_to_collection", "id", "release_date")
+             .where(F.col("belongs_to_collection").isNotNull() & F.col("release_date").isNotNull()))
+    pairs = sequence(dated, "belongs_to_collection", ["release_date", "id"], ["id", "release_date"])
+    return pairs.where(F.col("next_id").isNotNull()).select(
+        "belongs_to_collection", F.col("next_id").alias("id"), F.col("next_release_date").alias("release_date"),
+        F.col("id").alias("previous_id"), F.col("release_date").alias("previous_release_date"),
+        (F.year("next_release_date") - F.year("release_date")).alias("gap_years"))
+
+
 def top_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` highest-revenue movies of each genre."""
     movies = (kpi(spark, data_dir)

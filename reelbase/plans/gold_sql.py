@@ -172,6 +172,12 @@ FRANCHISE_TIMELINE_SQL = _q("""SELECT belongs_to_collection, count(*) AS n_movie
   arg_max(title, (revenue_musd, -id)) FILTER (WHERE revenue_musd IS NOT NULL) AS best_title
 FROM kpi WHERE belongs_to_collection IS NOT NULL GROUP BY 1
 ORDER BY n_movies DESC, belongs_to_collection""")
+COLLECTION_MEMBER_GAPS_SQL = _q("""SELECT belongs_to_collection, id, release_date, previous_id,
+  previous_release_date, CAST(year(release_date) - year(previous_release_date) AS INTEGER) AS gap_years
+FROM (SELECT *, lag(id) OVER w AS previous_id, lag(release_date) OVER w AS previous_release_date
+      FROM kpi WHERE belongs_to_collection IS NOT NULL AND release_date IS NOT NULL
+      WINDOW w AS (PARTITION BY belongs_to_collection ORDER BY release_date, id))
+WHERE previous_id IS NOT NULL""")
 TOP_MOVIES_PER_GENRE_SQL = _q("""SELECT genre, CAST(rank AS INTEGER) AS rank, id, title,
   revenue_musd FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY revenue_musd DESC, id) AS rank FROM (

@@ -92,3 +92,59 @@ t AS (SELECT count(person_id) AS total FROM e)
 SELECT person_id, count(*) AS est_count FROM e, t WHERE person_id IS NOT NULL
 GROUP BY person_id HAVING count(*) > 0.01 * any_value(t.total)
 ORDER BY est_count DESC, person_id LIMIT 20"""
+
+
+def person_directory_of(bronze: DataFrame) -> DataFrame:
+    """One row per person id in the latest credits: usual name, number of spellings, movies and span of work.
+
+    Each movie gives its distinct cast and crew members once and their names as often as they are written,
+    so movies are counted by sums. Counts per person and name come first, which leaves a
+    person with credits everywhere with few rows.
+    """
+    latest = (bronze.where(F.col("movie.id").isNotNull())
+              .groupBy(F.col("movie.id").alias("movie_id"))
+              .agg(F.max_by(F.struct(F.col("movie.release_date").alias("released"), F.col("credits.cast.id").alias("cast"),
+                                     F.col("credits.crew.id").alias("crew"), F.col("credits.cast.name").alias("cast_names"),
+                                     F.col("credits.crew.name").alias("crew_names")),
+                            F.struct("fetched_at", "file_name")).alias("v")).select("v.*"))
+    rows = latest.selectExpr("try_to_date(released, 'yyyy-MM-dd') AS released", """inline(concat(
+        coalesce(transform(arrays_zip(cast, cast_names), e -> struct(e.cast AS person_id, e.cast_names AS name, 0 AS in_cast, 0 AS in_crew)), array()),
+        coalesce(transform(arrays_zip(crew, crew_names), e -> struct(e.crew AS person_id, e.crew_names AS name, 0 AS in_cast, 0 AS in_crew)), array()),
+        coalesce(transform(array_distinct(cast), p -> struct(p AS person_id, CAST(NULL AS STRING) AS name, 1 AS in_cast, 0 AS in_crew)), array()),
+        coalesce(transform(array_distinct(crew), p -> struct(p AS person_id, CAST(NULL AS STRING) AS name, 0 AS in_cast, 1 AS in_crew)), array())))""")
+    name = F.when(F.trim("name") != "", F.col("name"))
+    by_name = (rows.where(F.col("person_id").isNotNull()).groupBy("person_id", name.alias("name"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("in_cast").alias("in_cast"), F.sum("in_crew").alias("in_crew"),
+                    F.min("released").alias("first"), F.max("released").alias("last")))
+    usual = F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), F.col("name").alias("name")))
+    return by_name.groupBy("person_id").agg(
+        F.min(usual)["name"].alias("name"), F.count("name").alias("n_names"), F.sum("in_cast").alias("n_cast_movies"),
+        F.sum("in_crew").alias("n_crew_movies"), F.min("first").alias("first_release"), F.max("last").alias("last_release"))
+
+
+def person_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone in the latest credits, namesakes kept apart by id."""
+    return person_directory_of(tables.bronze(spark, data_dir))
+
+
+PERSON_DIRECTORY_SQL = """
+WITH latest AS (
+  SELECT movie.id AS movie_id, credits,
+    TRY_CAST(TRY_STRPTIME(movie.release_date, '%Y-%m-%d') AS DATE) AS released
+  FROM film_bundles WHERE movie.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY movie.id ORDER BY fetched_at DESC NULLS LAST, file_name DESC) = 1
+), e AS (
+  SELECT movie_id, released, 'cast' AS role, c.id AS person_id, c.name AS name
+  FROM (SELECT movie_id, released, unnest(credits."cast") AS c FROM latest)
+  UNION ALL
+  SELECT movie_id, released, 'crew', c.id, c.name FROM (SELECT movie_id, released, unnest(credits.crew) AS c FROM latest)
+), usual AS (
+  SELECT person_id, name FROM e WHERE trim(name, ' ') <> '' GROUP BY person_id, name
+  QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY count(*) DESC, name) = 1
+)
+SELECT e.person_id, any_value(usual.name) AS name,
+  count(DISTINCT e.name) FILTER (WHERE trim(e.name, ' ') <> '') AS n_names,
+  count(DISTINCT movie_id) FILTER (WHERE role = 'cast') AS n_cast_movies,
+  count(DISTINCT movie_id) FILTER (WHERE role = 'crew') AS n_crew_movies,
+  min(released) AS first_release, max(released) AS last_release
+FROM e LEFT JOIN usual USING (person_id) WHERE e.person_id IS NOT NULL GROUP BY 1"""
