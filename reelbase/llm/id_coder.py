@@ -8,8 +8,10 @@ For each id, the model names the id that last followed the two ids before it
 (order 2) and the one that last followed the id before it (order 1). How likely
 each is to be right is mixed from two adaptive estimates: one for the trust that
 both have earned in this context, one for the block as a whole. An id that neither
-predicts is coded by the block's own frequencies (order 0): its size class, then
-its place in the class.
+predicts is coded by how often it occurs (order 0). A block is too short to learn the
+frequencies of a large vocabulary, so they are counted over all blocks coded together
+and stored once beside them; every block starts from them. Ids are numbered by their
+place among those that occur, so any unsigned 32-bit id can be coded.
 """
 
 from __future__ import annotations
@@ -19,15 +21,22 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 4096
-MAX_ID = 65534
+MAX_ID = (1 << 32) - 1
 
 _U = np.uint64
-_TOP, _BOTTOM = _U(1 << 48), _U(1 << 40)  # 40 bits hold a case, a class and a place
+_TOP, _BOTTOM = _U(1 << 48), _U(1 << 40)  # 40 bits hold a case and an id
 _WORD, _HIGH = _U(16), _U(48)
-_CASE_BITS, _CLASS_BITS = 12, 10  # sums of frequencies, as powers of two
+_CASE_BITS, _ID_BITS = 12, 24  # sums of frequencies, as powers of two
 _SLOTS1, _SLOTS2 = 1 << 9, 1 << 11
-_REFRESH = 64  # ids between updates of the class frequencies
-_CLASS = np.array([(i + 1).bit_length() - 1 for i in range(MAX_ID + 1)], np.int64)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """Where each id's share of the order-0 frequencies begins, and where the last one ends."""
+    room = (1 << _ID_BITS) - len(counts)  # every id has a share of at least 1
+    if room < len(counts):
+        raise ValueError(f"more than {1 << _ID_BITS - 1} different ids")
+    total = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
+    return (total * room // total[-1] + np.arange(len(total))).astype(_U)
 
 
 class _Chance:
@@ -47,23 +56,14 @@ class _Chance:
 
 
 class _Model:
-    """Predictions and frequencies of all blocks; coding and decoding ask and teach it alike."""
+    """Predictions for all blocks; coding and decoding ask and teach it alike."""
 
     def __init__(self, lanes: int):
         self.id1, self.trust1 = np.zeros(lanes * _SLOTS1, np.int32), np.zeros(lanes * _SLOTS1, np.int8)
         self.id2, self.trust2 = np.zeros(lanes * _SLOTS2, np.int32), np.zeros(lanes * _SLOTS2, np.int8)
         self.chance1, self.chance2 = _Chance(lanes), _Chance(lanes)
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.seen = np.ones((lanes, 16), np.int64)
-        self.classes = np.empty((lanes, 17), np.int64)
         self.lane = np.arange(lanes)
-        self.step = 0
-        self._refresh()
-
-    def _refresh(self) -> None:
-        total = np.cumsum(self.seen, axis=1)
-        self.classes[:, 0] = 0
-        self.classes[:, 1:] = total * ((1 << _CLASS_BITS) - 16) // total[:, -1:] + np.arange(1, 17)
 
     def ask(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For the first n blocks: both predicted ids, and where their shares of the frequencies end."""
@@ -78,7 +78,7 @@ class _Model:
         end2, end1 = (end2 >> 16 - _CASE_BITS) + 1, (end1 >> 16 - _CASE_BITS) + 2
         return self.guess2, self.guess1, end2, end1
 
-    def teach(self, n: int, ids: np.ndarray, free: np.ndarray) -> None:
+    def teach(self, n: int, ids: np.ndarray) -> None:
         right1, right2 = self.guess1 == ids, self.guess2 == ids
         self.chance1.teach(right1, ~right2)
         self.chance2.teach(right2, 1)
@@ -88,10 +88,6 @@ class _Model:
             table[at] = np.where(was > 1, old, ids)  # a trusted id outlives one miss
             trust[at] = np.minimum(np.maximum(was + 2 * right - 1, 0), 3)
         self.before[:n], self.last[:n] = self.last[:n], ids
-        self.seen[free, _CLASS.take(ids.take(free))] += 1
-        self.step += 1
-        if self.step % _REFRESH == 0:
-            self._refresh()
 
 
 class _Coder:
@@ -132,14 +128,10 @@ class _Writer(_Coder):
             self.size[lanes] += 1
             self.steps += 1  # no block has more words than calls
 
-    def put(self, lanes: np.ndarray, start: np.ndarray, size: np.ndarray, total_bits: int,
-            place: np.ndarray | None = None, bits: np.ndarray | None = None) -> None:
+    def put(self, lanes: np.ndarray, start: np.ndarray, end: np.ndarray, total_bits: int) -> None:
         unit = self.range[lanes] >> _U(total_bits)
-        low, width = self.low[lanes] + start.astype(_U) * unit, unit * size.astype(_U)
-        if place is not None:
-            width >>= bits.astype(_U)
-            low += place.astype(_U) * width
-        self.low[lanes], self.range[lanes] = low, width
+        self.low[lanes] += start.astype(_U) * unit
+        self.range[lanes] = unit * (end - start).astype(_U)
 
     def finish(self) -> list[bytes]:
         lanes = np.arange(len(self.low))
@@ -175,29 +167,28 @@ class _Reader(_Coder):
         self.range[lanes] = unit * (end - start).astype(_U)
         return past2.astype(np.int64) + past1
 
-    def get_free(self, lanes: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Ids coded by size class and place."""
-        unit = self.range[lanes] >> _U(_CLASS_BITS)
-        ahead = self.code[lanes] - self.low[lanes]
-        value = np.minimum(ahead // unit, _U((1 << _CLASS_BITS) - 1)).astype(np.int64)
-        size = (classes[:, 1:] <= value[:, None]).sum(1)
-        row = np.arange(len(lanes))
-        start = classes[row, size]
-        width = unit * (classes[row, size + 1] - start).astype(_U) >> size.astype(_U)
-        begin = start.astype(_U) * unit
-        place = (ahead - begin) // width
-        self.low[lanes] += begin + place * width
-        self.range[lanes] = width
-        return place.astype(np.int64) + (1 << size) - 1
-
-
-def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[dict]:
-    """Blocks of at most ``block_ids`` ids: n, crc32 of the ids as unsigned 32-bit integers, data."""
+    def get_free(self, lanes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """Places of ids coded by their frequency."""
+        unit = self.range[lanes] >> _U(_ID_BITS)
+        value = (self.code[lanes] - self.low[lanes]) // unit
+        place = np.minimum(np.searchsorted(shares, value, "right") - 1, len(shares) - 2)
+        self.low[lanes] += shares[place] * unit
+        self.range[lanes] = unit * (shares[place + 1] - shares[place])
+        return place
+
+
+def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> dict:
+    """The ids as ``blocks`` of at most ``block_ids``: n, crc32 of the ids as unsigned 32-bit integers, data.
+
+    Beside them, the ids that occur: ``gaps`` between one and the next larger, and their ``counts``.
+    """
     if not len(ids):
-        return []
+        return {"gaps": [], "counts": [], "blocks": []}
+    known, places, counts = np.unique(np.asarray(ids, np.int64), return_inverse=True, return_counts=True)
+    shares = _shares(counts)
     lanes = -(-len(ids) // block_ids)
     padded = np.zeros(lanes * block_ids, np.int64)
-    padded[:len(ids)] = ids
+    padded[:len(ids)] = places
     padded = np.ascontiguousarray(padded.reshape(lanes, block_ids).T)
     last = len(ids) - (lanes - 1) * block_ids
     model, coder = _Model(lanes), _Writer(lanes, min(block_ids, len(ids)))
@@ -208,23 +199,25 @@ def encode_blocks(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> list[dict]:
         right2, right1 = guess2 == now, guess1 == now
         start = np.where(right2, 0, np.where(right1, end2, end1))
         end = np.where(right2, end2, np.where(right1, end1, 1 << _CASE_BITS))
-        coder.put(model.lane[:n], start, end - start, _CASE_BITS)
+        coder.put(model.lane[:n], start, end, _CASE_BITS)
         free = np.flatnonzero(~(right1 | right2))
-        ids_free = now.take(free)
-        size = _CLASS.take(ids_free)
-        start = model.classes[free, size]
-        coder.put(free, start, model.classes[free, size + 1] - start, _CLASS_BITS, ids_free + 1 - (1 << size), size)
+        place = now.take(free)
+        coder.put(free, shares.take(place), shares.take(place + 1), _ID_BITS)
         coder.settle(n)
-        model.teach(n, now, free)
+        model.teach(n, now)
     flat = np.asarray(ids, "<u4")
-    return [{"n": len(part), "crc32": zlib.crc32(part.tobytes()), "data": data}
-            for part, data in zip((flat[i:i + block_ids] for i in range(0, len(flat), block_ids)), coder.finish())]
+    parts = (flat[i:i + block_ids] for i in range(0, len(flat), block_ids))
+    return {"gaps": np.diff(known, prepend=0).tolist(), "counts": counts.tolist(),
+            "blocks": [{"n": len(part), "crc32": zlib.crc32(part.tobytes()), "data": data}
+                       for part, data in zip(parts, coder.finish())]}
 
 
-def decode_blocks(blocks: list[dict]) -> np.ndarray:
-    """The ids of the blocks, all but the last of one size. A block that fails its check raises ValueError."""
+def decode_blocks(coded: dict) -> np.ndarray:
+    """The ids that ``encode_blocks`` was given. A block that fails its check raises ValueError."""
+    blocks = coded["blocks"]
     if not blocks:
         return np.empty(0, "<u4")
+    known, shares = np.cumsum(coded["gaps"]).astype("<u4"), _shares(np.array(coded["counts"]))
     sizes = [b["n"] for b in blocks]
     lanes, steps = len(blocks), sizes[0]
     model, coder = _Model(lanes), _Reader([b["data"] for b in blocks])
@@ -235,10 +228,10 @@ def decode_blocks(blocks: list[dict]) -> np.ndarray:
         case = coder.get_case(model.lane[:n], end2, end1)
         now = np.where(case == 0, guess2, guess1)
         free = np.flatnonzero(case == 2)
-        now[free] = np.minimum(coder.get_free(free, model.classes[free]), MAX_ID)
+        now[free] = coder.get_free(free, shares)
         coder.settle(n)
-        model.teach(n, now, free)
-        out[i, :n] = now
+        model.teach(n, now)
+        out[i, :n] = known.take(now)
     parts = [np.ascontiguousarray(out[:n, lane]) for lane, n in enumerate(sizes)]
     for number, (block, part) in enumerate(zip(blocks, parts)):
         if zlib.crc32(part.tobytes()) != block["crc32"]:

@@ -3,8 +3,9 @@
 Documents are put in order by range partitioning. Each task encodes its texts with
 the tokenizers library, adds an end id to each, and packs whole documents into
 chunks: the documents' ids and lengths, and coded blocks of token ids that can be
-checked and decoded on their own. Chunks are rows of a Parquet folder, so a lost
-task is written again without leaving half a file.
+checked and decoded on their own with the chunk's id frequencies. Chunks are rows of a
+Parquet folder, so a lost task is written again without leaving half a file. Ids may be any
+unsigned 32-bit integers.
 
 The part of a text between two spaces gives the same ids wherever it stands, so its
 ids are kept and looked up again. Texts where white space meets other white space,
@@ -35,12 +36,12 @@ END_ID = 2
 CHUNK_IDS = 1 << 22
 CACHE_PARTS = 400_000  # text parts whose ids a task remembers; the results don't depend on it
 
-_CHUNK = ("part int, chunk int, n_ids long, doc_ids array<long>, lengths array<long>, "
-          "blocks array<struct<n:long,crc32:long,data:binary>>")
+_CHUNK = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, gaps array<long>, "
+          "counts array<long>, blocks array<struct<n:long,crc32:long,data:binary>>")
 
 
 class IdEncoder:
-    """Ids of texts as the library gives them, packed as little-endian 16-bit integers."""
+    """Ids of texts as the library gives them, packed as little-endian unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: bytes, cache_parts: int = CACHE_PARTS):
         from tokenizers import Tokenizer
@@ -55,7 +56,7 @@ class IdEncoder:
 
     def _ids(self, text: str) -> np.ndarray:
         """The library's ids, without the character positions that it can track as well."""
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u2")
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, parts: list[str]) -> None:
         """Ids of parts, each with a space before it: one call for all, cut by the tokens' lengths."""
@@ -70,7 +71,7 @@ class IdEncoder:
             ends = np.cumsum(self.size[ids])
             cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) + 1 for p in good])) + 1
             raw, start = ids.tobytes(), 0
-            for part, cut in zip(good, (cuts * 2).tolist()):
+            for part, cut in zip(good, (cuts * 4).tolist()):
                 self.known[part], start = raw[start:cut], cut
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -98,14 +99,14 @@ def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(chunk_type)
-        encoder, end = IdEncoder(shared.value), np.array([end_id], "<u2").tobytes()
-        part, chunk = TaskContext.get().partitionId(), 0
+        encoder, end = IdEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        part, before = TaskContext.get().partitionId(), 0
         doc_ids, held, size = [], [], 0
 
         def pack() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u2")
-            row = {"part": part, "chunk": chunk, "n_ids": len(ids), "doc_ids": doc_ids,
-                   "lengths": [len(x) // 2 for x in held], "blocks": encode_blocks(ids)}
+            ids = np.frombuffer(b"".join(held), "<u4")
+            row = {"part": part, "before": before, "n_ids": len(ids), "doc_ids": doc_ids,
+                   "lengths": [len(x) // 4 for x in held], **encode_blocks(ids)}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
@@ -114,10 +115,10 @@ def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
                 for doc, ids in zip(rows["id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
                     doc_ids.append(doc)
                     held.append(ids + end)
-                    size += len(ids) // 2 + 1
+                    size += len(ids) // 4 + 1
                     if size >= chunk_ids:
                         yield pack()
-                        doc_ids, held, size, chunk = [], [], 0, chunk + 1
+                        doc_ids, held, size, before = [], [], 0, before + size
         if held:
             yield pack()
 
@@ -130,20 +131,16 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids): each document's ids, packed as little-endian unsigned 32-bit
     integers, and how many ids stand before them in the whole file."""
     chunks = spark.read.parquet(path)
-    sizes = chunks.select("part", "chunk", "n_ids")
-    # Two steps: first whole parts, of which there are as many as tasks, then chunks within their part.
-    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    within = F.coalesce(F.sum("n_ids").over(
-        Window.partitionBy("part").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (sizes.withColumn("within", within).join(parts.withColumn("before", before), "part")
-              .select("part", "chunk", (F.col("before") + F.col("within")).alias("start")))
+    # A chunk knows its place in its part. What stands before the parts is one row for each writing task.
+    parts = chunks.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    ahead = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = parts.select("part", ahead.alias("ahead"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                ids = decode_blocks(row["blocks"])
+                ids = decode_blocks(row)
                 ends = np.cumsum(row["lengths"])
                 for at in range(0, len(ends), 256):
                     docs = range(at, min(at + 256, len(ends)))
@@ -153,7 +150,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                         "start": pa.array([row["start"] + f for f in first], pa.int64()),
                         "ids": pa.array([ids[f:ends[d]].tobytes() for d, f in zip(docs, first)], pa.binary())})
 
-    return (chunks.join(starts, ["part", "chunk"]).select("start", "doc_ids", "lengths", "blocks")
+    return (chunks.join(F.broadcast(starts), "part")
+            .select((F.col("ahead") + F.col("before")).alias("start"), "doc_ids", "lengths", "gaps", "counts", "blocks")
             .mapInArrow(run, "doc_id long, start long, ids binary"))
 
 

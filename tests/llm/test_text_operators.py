@@ -180,18 +180,29 @@ def test_id_blocks():
     rng = np.random.default_rng(3)
     for n in (0, 1, 4, 999, 1000, 2500):
         for ids in (rng.integers(0, id_coder.MAX_ID + 1, n), np.full(n, id_coder.MAX_ID), rng.integers(0, 3, n)):
-            blocks = id_coder.encode_blocks(ids, 1000)
-            assert np.array_equal(id_coder.decode_blocks(blocks), ids)
-    blocks[0]["data"] = bytes([blocks[0]["data"][0] ^ 1]) + blocks[0]["data"][1:]  # damaged on purpose
+            coded = id_coder.encode_blocks(ids, 1000)
+            assert np.array_equal(id_coder.decode_blocks(coded), ids)
+    data = coded["blocks"][0]["data"]
+    coded["blocks"][0]["data"] = bytes([data[0] ^ 1]) + data[1:]  # damaged on purpose
     with pytest.raises(ValueError):
-        id_coder.decode_blocks(blocks)
+        id_coder.decode_blocks(coded)
+
+
+def test_frequent_ids_take_few_bits():
+    """Ids that nothing predicts take about as many bits as their frequencies allow."""
+    ids = np.random.default_rng(5).zipf(1.2, 400_000) % 50_000
+    coded = id_coder.encode_blocks(ids)
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    bits = 8 * sum(len(b["data"]) for b in coded["blocks"]) / len(ids)
+    assert bits < 1.03 * -(share * np.log2(share)).sum()
+    assert np.array_equal(id_coder.decode_blocks(coded), ids)
 
 
 def test_parts_encode_like_whole_texts():
     encoder = token_files.IdEncoder(tokenizer_file(token_files.VOCABULARY), cache_parts=100)
     values = strange_texts(4, 800)
     for text, ids in zip(values, encoder.encode(values)):
-        assert np.frombuffer(ids, "<u2").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
 def test_token_file_round_trip(spark, tmp_path):
@@ -205,6 +216,22 @@ def test_token_file_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_token_file_of_odd_rows(spark, tmp_path):
+    """Repeated rows and ids all stay, NULL ids come first, and no rows make an empty file."""
+    rows = [(2, "two"), (None, "none"), (1, "one one"), (2, "two"), (2, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    library = token_files.IdEncoder(tokenizer_file(token_files.VOCABULARY)).library
+    token_files.write_token_file(docs, f"file://{tmp_path}/odd", chunk_ids=3)
+    got = token_files.read_token_file(spark, f"file://{tmp_path}/odd").orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, 1, 2, 2, 2]
+    key = lambda pair: (pair[0] or 0, pair[1])
+    found = [(r.doc_id, np.frombuffer(bytes(r.ids), "<u4").tolist()) for r in got]
+    assert sorted(found, key=key) == sorted(((i, library.encode(t or "").ids + [2]) for i, t in rows), key=key)
+    assert [r.start for r in got] == np.cumsum([0] + [len(ids) for _, ids in found])[:-1].tolist()
+    token_files.write_token_file(docs.limit(0), f"file://{tmp_path}/none")
+    assert token_files.read_token_file(spark, f"file://{tmp_path}/none").count() == 0
+
+
 def test_empty_tables(spark):
     docs = frame(spark, texts()).limit(0)
     items = spark.createDataFrame([(1, "one")], "item_id int, text string")
