@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
@@ -23,3 +25,10 @@ def require_rows(df: DataFrame, source: str) -> DataFrame:
     if df.isEmpty():
         raise ValueError(f"no rows read from {source}")
     return df
+
+
+def require_matches(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> None:
+    """Raise ``ValueError`` with an example when a row of ``df`` has no row in ``other`` with the same keys."""
+    lost = df.join(other, list(keys), "left_anti").select(*keys).head()
+    if lost is not None:
+        raise ValueError(f"nothing found for {lost.asDict()}")
