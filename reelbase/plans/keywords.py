@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbase.plans.silver import SILVER_SQL, silver
-from reelbase.session import work_dir
+from reelbase.session import cut_lineage, work_dir
 
 SEARCH_TEXT = "Secret lantern, HARBOR"
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
@@ -25,7 +25,8 @@ def words_of(text: Column) -> Column:
 
 def write_word_index(movies: DataFrame, root: str) -> None:
     """Index title, tagline and overview of ``movies`` under ``root``."""
-    words = movies.select("id", "title", words_of(F.concat_ws(" ", "title", "tagline", "overview")).alias("words"))
+    text = F.concat_ws(" ", "title", "tagline", "overview")
+    words = cut_lineage(movies.select("id", "title", words_of(text).alias("words")))  # read by both tables
     words.select("id", "title", F.size("words").alias("n_words")).write.mode("overwrite").parquet(f"{root}/movies")
     (words.select("id", F.explode("words").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
      .repartitionByRange("word", "id").sortWithinPartitions("word", "id")  # a frequent word spans several files
