@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from reelbase.operators import similarity
 from reelbase.operators.similarity import top_k_jaccard
 from reelbase.plans import gold
 from reelbase.plans.silver import silver
@@ -59,3 +60,15 @@ def test_similar_movies_match_brute_force(spark, sf01):
             sets[r["id"]] = s
     got = spark_result(gold.similar_movies(spark, sf01))
     assert_same(got, brute(sets, 5))
+
+
+def test_items_with_equal_sets_are_compared_once(spark, monkeypatch):
+    sets = {i: {f"t{i % 4}", f"t{i % 3}", "all"} for i in range(60)}
+    df = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, tokens array<string>")
+    compared = []
+    nearest = similarity._nearest_sets
+    monkeypatch.setattr(similarity, "_nearest_sets",
+                        lambda base, *rest: compared.append(base.count()) or nearest(base, *rest))
+    got = spark_result(top_k_jaccard(df, "id", "tokens", 5))
+    assert_same(got, brute(sets, 5))
+    assert compared == [len(set(map(frozenset, sets.values())))]
