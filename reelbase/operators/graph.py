@@ -16,6 +16,8 @@ from __future__ import annotations
 import itertools
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from reelbase.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
+MEMBERS_A_BLOCK = 1 << 21  # cast members whose values one task sums up in memory
 LINKS_A_TASK = 1 << 14  # fewer links than that are not worth a task and files of their own
 
 
@@ -99,42 +102,80 @@ def hops_from(incidence: DataFrame, source: int) -> DataFrame:
     return visited.withColumn("hops", F.col("hops").cast("int"))
 
 
+def _pack_casts(casts: pa.Table) -> pa.Table:
+    """One block's casts as a row: its persons in order, each cast member's place among them, and the cast sizes."""
+    members = casts["cast"].combine_chunks()
+    persons, places = np.unique(members.flatten().to_numpy(), return_inverse=True)
+    sizes = members.value_lengths().to_numpy()
+    return pa.table({"block": casts["block"][:1], "persons": [persons.astype("<i8").tobytes()],
+                     "places": [places.astype("<i4").tobytes()], "sizes": [sizes.astype("<i4").tobytes()]})
+
+
+def _sum_casts(packed: pa.Table, values: pa.Table) -> pa.Table:
+    """For each person of a block, the sum of ``p`` over all partners in its casts."""
+    row = packed.to_pylist()[0]
+    persons, places, sizes = (np.frombuffer(row[c], t) for c, t in (("persons", "<i8"), ("places", "<i4"), ("sizes", "<i4")))
+    p = values["p"].to_numpy()[np.argsort(values["person_id"].to_numpy())][places]  # one value for each of the persons
+    totals = np.add.reduceat(p, np.cumsum(sizes) - sizes)
+    return pa.table({"person_id": persons, "s": np.bincount(places, np.repeat(totals, sizes) - p, len(persons))})
+
+
 def pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Stationary PageRank of the weighted co-cast graph.
 
     Edge weight = number of shared movies; W(u) = total weight at u =
-    sum over u's movies of (cast size - 1). The neighbour sum is taken per
-    movie: with x(u) = rank(u) / W(u) and S(m) = sum of x over m's cast,
-    the inflow of v is sum over v's movies of S(m) - x(v). Persons without
-    co-cast partners are not vertices. Stops when no person's rank changes by
-    more than the share ``tol`` of itself, however many persons there are.
+    sum over u's movies of (cast size - 1). Persons without co-cast partners
+    are not vertices. With x(u) = rank(u) / W(u), the ranks solve
+    W(v) x(v) - damping * (sum of x over v's partners) = (1 - damping) / N. Edges
+    have no direction, so this system is symmetric, and conjugate gradients solve
+    it in far fewer rounds than passing ranks on does. They stop when passing
+    the ranks on once more would change none by more than the share ``tol`` of
+    itself, however many persons there are.
+
+    Movies are dealt into blocks, packed once. In each round a block gets one value
+    for each of its persons and gives one back, however many of its movies they share.
     """
-    inc = incidence.select("movie_id", "person_id").distinct()
-    sizes = inc.groupBy("movie_id").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
-    inc2 = cut_lineage(inc.join(sizes, "movie_id"))
-    deg = (inc2.groupBy("person_id")
-           .agg(F.sum(F.col("size") - 1).alias("w"), F.count(F.lit(1)).alias("k")))
-    deg = cut_lineage(deg)
-    n = deg.count()
-    if n == 0:
-        return deg.select("person_id", F.lit(0.0).alias("rank"))
-    ranks = cut_lineage(deg.select("person_id", "w", "k", F.lit(1.0 / n).alias("rank")))
+    casts = (incidence.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.collect_set(F.col("person_id").cast("long")).alias("cast"))
+             .where(F.size("cast") >= 2))
+    casts = cut_lineage(casts)
+    members = casts.agg(F.sum(F.size("cast"))).first()[0]
+    if not members:
+        return casts.select(F.explode("cast").alias("person_id"), F.lit(0.0).alias("rank"))
+    block = F.pmod(F.xxhash64("movie_id"), F.lit(-(-members // MEMBERS_A_BLOCK))).cast("int")
+    casts = casts.select(block.alias("block"), "cast")
+    packed = cut_lineage(casts.groupBy("block").applyInArrow(
+        _pack_casts, "block int, persons binary, places binary, sizes binary"))
+    people = (casts.select("block", (F.size("cast") - 1).alias("w"), F.explode("cast").alias("person_id"))
+              .groupBy("person_id", "block").agg(F.sum("w").alias("w"))
+              .groupBy("person_id").agg(F.sum("w").cast("double").alias("w"), F.collect_list("block").alias("blocks")))
+    people = cut_lineage(people)
+    n, weight = people.agg(F.count(F.lit(1)), F.sum("w")).first()
     base = (1.0 - damping) / n
-    rounds = 0
+
+    def with_sums(state: DataFrame) -> DataFrame:
+        """``state`` with ``s``: the sum of ``p`` over each person's partners, by shared movies."""
+        values = state.select("person_id", "p", F.explode("blocks").alias("block"))
+        sums = (packed.groupBy("block").cogroup(values.groupBy("block"))
+                .applyInArrow(_sum_casts, "person_id long, s double").groupBy("person_id").agg(F.sum("s").alias("s")))
+        return cut_lineage(state.join(sums, "person_id"))
+
+    w, x, p, r = (F.col(c) for c in ("w", "x", "p", "r"))
+    # Long random walks visit persons by their weight: a start close to the ranks.
+    start = with_sums(people.withColumn("p", base / w + damping / weight))
+    state = start.select("person_id", "w", "blocks", p.alias("x"), (base - w * p + damping * F.col("s")).alias("r"))
+    state = state.withColumn("p", r / w)
+    rounds = 1
     while True:
-        x = ranks.select("person_id", (F.col("rank") / F.col("w")).alias("x"))
-        s = inc2.join(x, "person_id").groupBy("movie_id").agg(F.sum("x").alias("s"))
-        inflow = inc2.join(s, "movie_id").groupBy("person_id").agg(F.sum("s").alias("sum_s"))
-        new = (ranks.join(inflow, "person_id")
-               .select("person_id", "w", "k",
-                       (F.lit(base) + F.lit(damping) * (F.col("sum_s")
-                                                        - F.col("k") * F.col("rank") / F.col("w")))
-                       .alias("rank"), F.col("rank").alias("_old")))
-        new = cut_lineage(new)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-        ranks = new.drop("_old")
-        rounds += 1
-        if delta is not None and delta < tol:
+        # r is what passing the ranks on once more would add to them.
+        change, size = state.agg(F.max(F.abs(r) / (w * x)), F.sum(r * r / w)).first()
+        if rounds > 1:
+            state = state.withColumn("p", r / w + F.lit(size / before) * p)
+        if change < tol:
             break
+        state = with_sums(state).withColumn("q", w * p - damping * F.col("s"))
+        step = F.lit(size / state.agg(F.sum(p * F.col("q"))).first()[0])
+        state = state.select("person_id", "w", "blocks", (x + step * p).alias("x"), (r - step * F.col("q")).alias("r"), "p")
+        before = size
+        rounds += 1
     log.info("pagerank: %d vertices, %d rounds", n, rounds)
-    return ranks.select("person_id", "rank")
+    return state.select("person_id", (w * x).alias("rank"))

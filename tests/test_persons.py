@@ -123,3 +123,24 @@ def test_long_chain_is_one_component(spark):
     casts = spark.createDataFrame([(m, p) for m in range(300) for p in (m, m + 1)], "movie_id long, person_id long")
     got = {r["component"] for r in graph.connected_components(casts).collect()}
     assert got == {0}
+
+
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    # A long chain with a hub: passing ranks on takes more than 60 rounds here.
+    pairs = [(m, p) for m in range(60) for p in (m, m + 1)] + [(100 + m, p) for m in range(30) for p in (0, 200 + m)]
+    df = spark.createDataFrame(pairs, "movie_id long, person_id long")
+    stored = []
+    cut = graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda frame: stored.append(1) or cut(frame))
+    monkeypatch.setattr(graph, "MEMBERS_A_BLOCK", 50)  # several blocks
+    got = {r["person_id"]: r["rank"] for r in graph.pagerank(df).collect()}
+    assert len(stored) < 40
+    near = defaultdict(list)
+    casts = defaultdict(list)
+    for m, p in pairs:
+        casts[m].append(p)
+    for a, b in casts.values():
+        near[a].append(b)
+        near[b].append(a)
+    for v, others in near.items():
+        assert got[v] == pytest.approx(0.15 / len(near) + 0.85 * sum(got[u] / len(near[u]) for u in others), rel=1e-5)
