@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelbase.plans import silver as S
 from reelbase.plans.incremental import SilverTable
-from reelbase.sources import landing
+from reelbase.sources import files, landing
 from reelbase.sources.bronze_store import BronzeStore
 
 
@@ -70,6 +70,36 @@ def test_compaction_is_idempotent(spark, tmp_path, sf01):
     assert again.count() == 0 and store.read().count() == 3
 
 
+def test_compaction_reads_the_folder_once(spark, tmp_path, monkeypatch):
+    _write(tmp_path / "land", FILES)
+    read = landing.read_landing_folder
+
+    def counted(*args):
+        parsed = spark.sparkContext.accumulator(0)
+        reads.append(parsed)
+
+        def count(batches):
+            for b in batches:
+                parsed.add(b.num_rows)
+                yield b
+
+        records = read(*args)
+        return records.mapInArrow(count, records.schema)
+
+    reads = []
+    monkeypatch.setattr(landing, "read_landing_folder", counted)
+    store = BronzeStore(spark, [], str(tmp_path / "bronze"))
+    new = landing.compact_into_store(spark, str(tmp_path / "land"), store, str(tmp_path / "q"))
+    assert new.count() == 3
+    assert [r.value for r in reads] == [6]
+
+
+def test_empty_files_are_found_in_all_visible_folders(spark, tmp_path):
+    _write(tmp_path / "land", {"a/b/1.json": "", "a/b/2.json": "{}", "3.json": "", "_x/4.json": "", "a/.5.json": ""})
+    found = files.empty_files(spark, str(tmp_path / "land"))
+    assert sorted(p.rsplit("land/", 1)[1] for p in found) == ["3.json", "a/b/1.json"]
+
+
 def test_upsert_silver_equals_batch_over_union(spark, sf01, tmp_path):
     bronze = spark.read.parquet(f"{sf01}/film_bundles.parquet")
     # New versions: every tenth movie refetched later, unreleased, plus one new movie.
