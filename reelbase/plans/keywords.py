@@ -15,6 +15,7 @@ from reelbase.plans.silver import SILVER_SQL, silver
 from reelbase.session import cut_lineage, work_dir
 
 SEARCH_TEXT = "Secret lantern, HARBOR"
+ROWS_A_FILE = 1 << 20  # of the word table; each file is sorted by one task
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 
 
@@ -24,12 +25,20 @@ def words_of(text: Column) -> Column:
 
 
 def write_word_index(movies: DataFrame, root: str) -> None:
-    """Index title, tagline and overview of ``movies`` under ``root``."""
+    """Index title, tagline and overview of ``movies``, one row for each id, under ``root``."""
     text = F.concat_ws(" ", "title", "tagline", "overview")
-    words = cut_lineage(movies.select("id", "title", words_of(text).alias("words")))  # read by both tables
+    words = movies.select("id", "title", F.array_sort(words_of(text)).alias("words"))
+    # A movie's words stand in its row, sorted, so they are counted there: by where each run of a word begins.
+    begins = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
+                      lambda i: (i >= 0) & ~F.get("words", i).eqNullSafe(F.get("words", i - 1)))
+    words = cut_lineage(words.select("id", "title", "words", F.when(F.size("words") > 0, begins).alias("begins")))
     words.select("id", "title", F.size("words").alias("n_words")).write.mode("overwrite").parquet(f"{root}/movies")
-    (words.select("id", F.explode("words").alias("word")).groupBy("word", "id").agg(F.count(F.lit(1)).alias("n"))
-     .repartitionByRange("word", "id").sortWithinPartitions("word", "id")  # a frequent word spans several files
+    ends = F.transform("begins", lambda at, i: F.coalesce(F.get("begins", i + 1), F.size("words")))
+    total = words.agg(F.sum(F.array_size("begins"))).first()[0] or 0
+    (words.select("id", F.explode(F.arrays_zip("begins", ends.alias("ends"))).alias("run"), "words")
+     .select(F.get("words", F.col("run.begins")).alias("word"), "id",
+             (F.col("run.ends") - F.col("run.begins")).cast("long").alias("n"))
+     .repartitionByRange(total // ROWS_A_FILE + 1, "word", "id").sortWithinPartitions("word", "id")  # frequent words span files
      .write.mode("overwrite").parquet(f"{root}/words"))
 
 

@@ -139,3 +139,14 @@ def test_refresh_of_landed_movies_goes_on_after_a_stop(spark, sf01, tmp_path, mo
     again = Counter((r.movie_id, r.outcome) for r in catalog.refresh_landed_movies(spark, sf01, root).collect())
     assert again == Counter((i, "not_newer" if o == "refreshed" else o) for i, o in first)
     assert spark.read.parquet(f"{root}/bronze").count() == added.count()
+
+
+def test_word_index_files_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keywords, "ROWS_A_FILE", 50)
+    films = [(i, f"Film {i}", None, "the sea the sea") for i in range(100)] + [(100, None, None, None)]
+    films = spark.createDataFrame(films, "id long, title string, tagline string, overview string")
+    keywords.write_word_index(films, str(tmp_path))
+    words = spark.read.parquet(f"{tmp_path}/words")
+    assert words.count() == 400 and len(words.inputFiles()) > 4
+    assert {tuple(r) for r in words.where("id = 7").collect()} == {("film", 7, 1), ("7", 7, 1), ("the", 7, 2), ("sea", 7, 2)}
+    assert spark.read.parquet(f"{tmp_path}/movies").where("n_words = 0").count() == 1
