@@ -7,9 +7,9 @@ checked and decoded on their own with the chunk's id frequencies. Chunks are row
 Parquet folder, so a lost task is written again without leaving half a file. Ids may be any
 unsigned 32-bit integers.
 
-The part of a text between two spaces gives the same ids wherever it stands, so its
-ids are kept and looked up again. Texts where white space meets other white space,
-or with a special token's string, are encoded whole, as is any text's first part.
+Texts are cut where a match of the vocabulary's split pattern begins whatever stands
+around it. Such a part gives the same ids everywhere, so its ids are kept and looked
+up again. Texts with a special token's string are encoded whole.
 
 A NULL or empty text is the end id alone. Rows that repeat a document id stand next
 to each other, in no fixed order; NULL ids come first.
@@ -18,76 +18,148 @@ to each other, in no fixed order; NULL ids come first.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelbase.llm.common import documents, tokenizer_file
+from reelbase.llm.common import byte_slices, documents, tokenizer_file
 from reelbase.llm.id_coder import decode_blocks, encode_blocks
 from reelbase.session import work_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 2
-CHUNK_IDS = 1 << 22
-CACHE_PARTS = 400_000  # text parts whose ids a task remembers; the results don't depend on it
+CHUNK_IDS = 1 << 21
+CACHE_PARTS = 1_000_000  # text parts whose ids a Python worker remembers; the results don't depend on it
 
 _CHUNK = ("part int, before long, n_ids long, doc_ids array<long>, lengths array<long>, gaps array<long>, "
-          "counts array<long>, blocks array<struct<n:long,crc32:long,data:binary>>")
+          "counts array<long>, slots1 array<long>, next1 array<long>, slots2 array<long>, next2 array<long>, "
+          "blocks array<struct<n:long,crc32:long,luck:long,n_free:long,cut:long,data:binary>>")
+
+
+# Letters of any Unicode version: words of them alone are single matches of the split pattern.
+_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+$"
+
+
+def _as_written() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary; a line end is left as it is."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    written = np.arange(256, dtype="<u4")
+    others = np.setdiff1d(written, plain)
+    written[others] = 256 + np.arange(len(others))
+    written[10] = 10
+    return written
+
+
+def _borders() -> np.ndarray:
+    """For each two bytes, whether a new match of the split pattern always begins between them."""
+    byte = np.arange(256)
+    white, solid = np.isin(byte, [9, 10, 11, 12, 13, 32]), (byte > 32) & (byte < 127)
+    return (solid[:, None] & white | _LETTER[:, None] & (solid & ~_LETTER)).ravel()
+
+
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_AS_WRITTEN, _BORDERS = _as_written(), _borders()
 
 
 class IdEncoder:
-    """Ids of texts as the library gives them, packed as little-endian unsigned 32-bit integers."""
+    """Ids of texts as the library gives them, as unsigned 32-bit integers."""
 
     def __init__(self, vocabulary: bytes, cache_parts: int = CACHE_PARTS):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_buffer(vocabulary)
+        self.words = Tokenizer(self.library.model)
+        self.words.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.size = np.zeros(self.library.get_vocab_size(), np.int64)
         for token, i in self.library.get_vocab().items():
             self.size[i] = len(token)  # the vocabulary writes each byte as one character
-        self.known: dict[str, bytes | None] = {}
         self.cache_parts = cache_parts
-
-    def _ids(self, text: str) -> np.ndarray:
-        """The library's ids, without the character positions that it can track as well."""
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, parts: list[str]) -> None:
-        """Ids of parts, each with a space before it: one call for all, cut by the tokens' lengths."""
-        good = []
-        for part in parts:
-            if not part or part[0].isspace() or part[-1].isspace():
-                self.known[part] = None  # white space next to a space is split otherwise
-            else:
-                good.append(part)
-        if good:
-            ids = self._ids(" " + " ".join(good))
-            ends = np.cumsum(self.size[ids])
-            cuts = np.searchsorted(ends, np.cumsum([len(p.encode()) + 1 for p in good])) + 1
-            raw, start = ids.tobytes(), 0
-            for part, cut in zip(good, (cuts * 4).tolist()):
-                self.known[part], start = raw[start:cut], cut
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids, self.ends = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def _holds_special(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self.special:
+            found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        return found
+
+    def _learn(self, parts: pa.Array) -> np.ndarray:
+        """Encode new parts, words in one call and others alone; returns the order in which they are kept."""
+        word = pc.match_substring_regex(parts, _WORD).to_numpy(zero_copy_only=False) & ~self._holds_special(parts)
+        order = np.argsort(word, kind="stable")
+        words = parts.filter(pa.array(word))
+        ids = [np.array(_ids(self.library, part), "<u4") for part in parts.filter(pa.array(~word)).to_pylist()]
+        sizes = np.array([len(x) for x in ids], np.int64)
+        if len(words):
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "\n")
+            text = np.frombuffer(joined[0].as_buffer(), np.uint8)
+            ids.append(np.array(_ids(self.words, _AS_WRITTEN.take(text).tobytes().decode("utf-32-le")), "<u4"))
+            ends = np.searchsorted(np.cumsum(self.size[ids[-1]]), np.cumsum(pc.binary_length(words).to_numpy())) + 1
+            sizes = np.append(sizes, np.diff(ends, prepend=0))
+        self.known = pa.concat_arrays([self.known, parts.take(pa.array(order))])
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        return order
+
+    def _parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All texts cut into parts that are encoded alike wherever they stand, and where each text's parts end."""
+        places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[places[0]:places[-1]]
+        places = places - places[0]
+        like = text.copy()  # letters of two bytes make the same borders as others
+        wide = np.flatnonzero((text >= 0xC3) & (text <= 0xC9) | (text == 0xD0) | (text == 0xD1))
+        wide = wide[(text[wide] != 0xC3) | (text[wide + 1] != 0x97) & (text[wide + 1] != 0xB7)]
+        like[wide] = like[wide + 1] = ord("a")
+        begins = np.zeros(len(text) + 1, bool)
+        begins[1:-1] = _BORDERS.take(like[:-1].astype(np.uint16) << 8 | like[1:])
+        lines = np.flatnonzero(begins[:-2] & (text[:-1] == 10))  # a letter after a single line end begins a match
+        begins[lines + 1] = _LETTER[like[lines + 1]]
+        for i in np.flatnonzero(self._holds_special(texts)):
+            begins[places[i]:places[i + 1]] = False
+        begins[places] = True
+        begins = np.flatnonzero(begins)
+        parts = pa.Array.from_buffers(pa.large_string(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(text)])
+        return parts, np.searchsorted(begins, places[1:])
+
+    def encode(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        parts, last = self._parts(pa.array(texts, pa.string()).cast(pa.large_string()))
+        if not len(parts):
+            return [np.empty(0, "<u4")] * len(texts)
+        parts = parts.dictionary_encode()
         if len(self.known) > self.cache_parts:
-            self.known.clear()
-        known = self.known
-        split = [None if any(s in t for s in self.special) else t.split(" ") for t in texts]
-        self._learn(list({p for parts in split if parts for p in parts[1:] if p not in known}))
-        out = []
-        for text, parts in zip(texts, split):
-            ids = [known[p] for p in parts[1:]] if parts else [None]
-            if None in ids or not parts[0] or parts[0][-1].isspace():
-                out.append(self._ids(text).tobytes())
-            else:
-                out.append(self._ids(parts[0]).tobytes() + b"".join(ids))
-        return out
+            self._forget()
+        at = pc.index_in(parts.dictionary, self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            before = len(self.known)
+            order = self._learn(parts.dictionary.take(pa.array(new)))
+            at[new[order]] = np.arange(before, before + len(new))
+        part = at.take(parts.indices.to_numpy())
+        size = np.diff(self.ends).take(part)
+        ends = np.cumsum(size)
+        ids = self.ids.take(np.repeat(self.ends.take(part) - ends + size, size) + np.arange(ends[-1]))
+        return np.split(ids, np.append(0, ends)[last[:-1]])
+
+
+def _ids(library, text: str) -> list[int]:
+    """The library's ids, without the character positions that it can track as well."""
+    return library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: bytes) -> IdEncoder:
+    """One encoder for all tasks of a Python worker, so that later ones know the parts of earlier ones."""
+    return IdEncoder(vocabulary)
 
 
 def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -99,26 +171,28 @@ def write_token_file(docs: DataFrame, path: str, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = to_arrow_schema(chunk_type)
-        encoder, end = IdEncoder(shared.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(shared.value), np.array([end_id], "<u4")
         part, before = TaskContext.get().partitionId(), 0
-        doc_ids, held, size = [], [], 0
+        doc_ids, held, size, full = [], [], 0, None
 
-        def pack() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(held), "<u4")
-            row = {"part": part, "before": before, "n_ids": len(ids), "doc_ids": doc_ids,
-                   "lengths": [len(x) // 4 for x in held], **encode_blocks(ids)}
+        def pack(n: int | None = None) -> pa.RecordBatch:
+            ids = np.concatenate([x for ids in held[:n] for x in (ids, end)])
+            row = {"part": part, "before": before, "n_ids": len(ids), "doc_ids": doc_ids[:n],
+                   "lengths": [len(x) + 1 for x in held[:n]], **encode_blocks(ids)}
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                rows = batch.slice(at, 256)
-                for doc, ids in zip(rows["id"].to_pylist(), encoder.encode(rows["text"].to_pylist())):
+            for rows in byte_slices(batch, "text"):
+                for doc, ids in zip(rows["id"].to_pylist(), encoder.encode(rows["text"])):
                     doc_ids.append(doc)
-                    held.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= chunk_ids:
-                        yield pack()
-                        doc_ids, held, size, before = [], [], 0, before + size
+                    held.append(ids)
+                    size += len(ids) + 1
+                    if full is None and size >= chunk_ids:
+                        full = len(held), size
+                    if full and size >= chunk_ids * 3 // 2:  # what is left is no small chunk
+                        yield pack(full[0])
+                        doc_ids, held, size, before = doc_ids[full[0]:], held[full[0]:], size - full[1], before + full[1]
+                        full = None
         if held:
             yield pack()
 
@@ -151,7 +225,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                         "ids": pa.array([ids[f:ends[d]].tobytes() for d, f in zip(docs, first)], pa.binary())})
 
     return (chunks.join(F.broadcast(starts), "part")
-            .select((F.col("ahead") + F.col("before")).alias("start"), "doc_ids", "lengths", "gaps", "counts", "blocks")
+            .select((F.col("ahead") + F.col("before")).alias("start"), "doc_ids", "lengths", "gaps", "counts",
+                    "slots1", "next1", "slots2", "next2", "blocks")
             .mapInArrow(run, "doc_id long, start long, ids binary"))
 
 

@@ -205,6 +205,26 @@ def test_parts_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
+def test_known_words_are_not_encoded_again():
+    encoder = token_files.IdEncoder(tokenizer_file(token_files.VOCABULARY))
+    encoder.encode(["One déjà two, three.\nFour", " one four two\none"])
+    n_known = len(encoder.known)
+    text = "Four two three, one déjà.\none two\nFour, three"
+    assert encoder.encode([text])[0].tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) == n_known
+
+
+def test_ids_that_follow_from_others_take_few_bits():
+    """What follows two ids is known in all blocks, also where a block meets them for the first time."""
+    step = np.random.default_rng(6).integers(0, 40, (40, 40))
+    ids = [0, 1]
+    for i in range(60_000):
+        ids.append(int(step[ids[-2], ids[-1]]) if i % 7 else i * 31 % 40)
+    coded = id_coder.encode_blocks(np.array(ids), 100)
+    assert 8 * sum(len(b["data"]) for b in coded["blocks"]) < 3 * len(ids)
+    assert np.array_equal(id_coder.decode_blocks(coded), ids)
+
+
 def test_token_file_round_trip(spark, tmp_path):
     values = texts()
     path = f"file://{tmp_path}/ids"
