@@ -39,6 +39,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def _written_bytes() -> np.ndarray:
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    written = np.arange(256, dtype="<u4")
+    others = np.setdiff1d(written, plain)
+    written[others] = 256 + np.arange(len(others))
+    written[10] = 10
+    return written
+
+
+_WRITTEN_BYTES = _written_bytes()
+
+
+def as_written(text: pa.StringScalar) -> str:
+    """The text as a byte-level vocabulary writes it, one character for each byte; line ends are left as they are."""
+    return _WRITTEN_BYTES.take(np.frombuffer(text.as_buffer(), np.uint8)).tobytes().decode("utf-32-le")
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str,
              slice_rows: int = _SLICE_ROWS) -> DataFrame:
     """Arrow-batched map: ``make`` runs once a task and returns a function of column lists.

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.bin_completion import Filling, pack
-from reelbase.llm.common import documents, tokenizer_file
+from reelbase.llm.common import as_written, documents, tokenizer_file
 from reelbase.session import cut_lineage
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,38 +32,80 @@ CAPACITY = 4096
 WORDS_AT_ONCE, BYTES_AT_ONCE = 1 << 16, 1 << 24  # bound the memory of a task
 
 
+# Letters that have a lower case of one letter and stay as they are in Unicode's composed form.
+_LETTERS, _LOWER_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ", "a-zß-öø-ÿа-џ"
+
+
+def _spread(table: np.ndarray, size: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all coded entries one after the other, and how many each has; ``table`` has ``size`` ids of each entry."""
+    sizes = size.take(codes)
+    ends, start = np.cumsum(sizes), np.cumsum(size) - size
+    return table.take(np.repeat(start.take(codes) - ends + sizes, sizes) + np.arange(sizes.sum())), sizes
+
+
 class WordEncoder:
-    """Ids of texts, for vocabularies whose tokens never reach across white space.
+    """Ids of texts, for vocabularies that lower-case texts, mark word ends, and have no tokens
+    that reach across white space or from a letter to a digit or sign.
 
-    Each distinct word of a batch is encoded once, all of them in a few long texts. In
-    those, ``MARK`` stands between words; it must be a single token of the vocabulary.
+    Each distinct word of a batch is cut after its letters, and each distinct part is encoded
+    once. Parts of plain letters need only the vocabulary's merges. Others are encoded in a few
+    long texts, in which ``MARK`` stands between them; it must be a single token of the vocabulary.
     """
 
     MARK = "\x01"
 
     def __init__(self, vocabulary: bytes):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_buffer(vocabulary)
-        self.mark_id, = self._ids(self.MARK)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.mark_id, = self._ids(self.library, self.MARK)
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.merges = Tokenizer(self.library.model)
+        self.merges.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        for token, i in self.library.get_vocab(with_added_tokens=False).items():
+            self.ends_word[i] = token.endswith(self.library.model.end_of_word_suffix)
+        if self._ids(self.library, "Ab.").tolist() != [*self._ids(self.merges, "ab"), *self._ids(self.library, ".")]:
+            raise ValueError("the vocabulary must lower-case texts and part letters from signs")
+
+    @staticmethod
+    def _ids(library, text: str) -> np.ndarray:
+        return np.array(library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_letters(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = self._ids(self.merges, as_written(_joined(parts, "\n")))
+        return found, np.diff(np.flatnonzero(self.ends_word.take(found)), prepend=-1)
+
+    def _encode_others(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if pc.any(pc.match_substring(parts, self.MARK)).as_py():
+            alone = [self._ids(self.library, x) for x in parts.to_pylist()]
+            return np.concatenate(alone), np.array([len(x) for x in alone])
+        found = self._ids(self.library, _joined(parts, f" {self.MARK} ").as_py())
+        marks = np.flatnonzero(found == self.mark_id)
+        return np.delete(found, marks), np.diff([-1, *marks, len(found)]) - 1
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words one after the other, and how many each has."""
-        if pc.any(pc.match_substring(words, self.MARK)).as_py():
-            alone = [self._ids(w) for w in words.to_pylist()]
-            return np.concatenate(alone), np.array([len(x) for x in alone])
-        ids, sizes = [], []
-        for at in range(0, len(words), WORDS_AT_ONCE):
-            part = words.slice(at, WORDS_AT_ONCE)
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), f" {self.MARK} ")
-            found = self._ids(joined[0].as_py())
-            marks = np.flatnonzero(found == self.mark_id)
-            sizes.append(np.diff([-1, *marks, len(found)]) - 1)
-            ids.append(np.delete(found, marks))
-        return np.concatenate(ids), np.concatenate(sizes)
+        whole = pa.array(np.zeros(len(words), bool))
+        for special in self.special:
+            whole = pc.or_(whole, pc.match_substring(words, special, ignore_case=True))
+        cut = pc.replace_substring_regex(words, rf"([{_LETTERS}])([!-@\[-`{{-~])", r"\1 \2")
+        # Other words are left as they are: some letters join with an accent after them in one case only.
+        cut = pc.if_else(pc.match_substring_regex(cut, f"^[ -~{_LETTERS}]*$"), pc.utf8_lower(cut), cut)
+        split = pc.ascii_split_whitespace(pc.if_else(whole, words, cut))
+        parts = split.flatten().dictionary_encode()
+        letters = pc.match_substring_regex(parts.dictionary, f"^[{_LOWER_LETTERS}]+$")
+        ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
+        for chosen, encode in ((letters, self._encode_letters), (pc.invert(letters), self._encode_others)):
+            some = parts.dictionary.filter(chosen)
+            for at in range(0, len(some), WORDS_AT_ONCE):
+                found, size = encode(some.slice(at, WORDS_AT_ONCE))
+                ids.append(found)
+                sizes.append(size)
+        place = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
+        table, size = _spread(np.concatenate(ids), np.concatenate(sizes), place.take(parts.indices.to_numpy()))
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        return table, np.diff(np.append(0, np.cumsum(size)).take(ends), prepend=0)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, each with ``end_id`` after it, and how many each has."""
@@ -73,10 +115,12 @@ class WordEncoder:
         table, size = np.append(table, np.uint32(end_id)), np.append(size, 1)
         n_words = pc.list_value_length(split).to_numpy()
         codes = np.insert(words.indices.to_numpy(), np.cumsum(n_words), len(size) - 1)
-        sizes = size[codes]
-        ends, start = np.cumsum(sizes), np.cumsum(size) - size
-        ids = table[np.repeat(start[codes] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum(n_words + 1) - 1], prepend=0)
+        ids, sizes = _spread(table, size, codes)
+        return ids, np.diff(np.cumsum(sizes)[np.cumsum(n_words + 1) - 1], prepend=0)
+
+
+def _joined(parts: pa.Array, between: str) -> pa.StringScalar:
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), between)[0]
 
 
 def _cut(ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.Array:

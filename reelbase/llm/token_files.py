@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelbase.llm.common import byte_slices, documents, tokenizer_file
+from reelbase.llm.common import as_written, byte_slices, documents, tokenizer_file
 from reelbase.llm.id_coder import decode_blocks, encode_blocks
 from reelbase.session import work_dir
 
@@ -47,16 +47,6 @@ _CHUNK = ("part int, before long, n_ids long, doc_ids array<long>, lengths array
 _WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481]+$"
 
 
-def _as_written() -> np.ndarray:
-    """The character that stands for each byte in a byte-level vocabulary; a line end is left as it is."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    written = np.arange(256, dtype="<u4")
-    others = np.setdiff1d(written, plain)
-    written[others] = 256 + np.arange(len(others))
-    written[10] = 10
-    return written
-
-
 def _borders() -> np.ndarray:
     """For each two bytes, whether a new match of the split pattern always begins between them."""
     byte = np.arange(256)
@@ -65,7 +55,7 @@ def _borders() -> np.ndarray:
 
 
 _LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
-_AS_WRITTEN, _BORDERS = _as_written(), _borders()
+_BORDERS = _borders()
 
 
 class IdEncoder:
@@ -102,8 +92,7 @@ class IdEncoder:
         sizes = np.array([len(x) for x in ids], np.int64)
         if len(words):
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())), "\n")
-            text = np.frombuffer(joined[0].as_buffer(), np.uint8)
-            ids.append(np.array(_ids(self.words, _AS_WRITTEN.take(text).tobytes().decode("utf-32-le")), "<u4"))
+            ids.append(np.array(_ids(self.words, as_written(joined[0])), "<u4"))
             ends = np.searchsorted(np.cumsum(self.size[ids[-1]]), np.cumsum(pc.binary_length(words).to_numpy())) + 1
             sizes = np.append(sizes, np.diff(ends, prepend=0))
         self.known = pa.concat_arrays([self.known, parts.take(pa.array(order))])

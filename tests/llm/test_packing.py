@@ -1,8 +1,10 @@
 """Bin completion against all packings, and packed documents against the tokenizer library."""
 
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 
 from reelbase.llm import bin_completion, packing
 from reelbase.llm.common import tokenizer_file
@@ -61,6 +63,36 @@ def test_billions_of_items():
     assert bin_completion.n_bins(plan) < 1.05 * bin_completion.least_bins(counts, 4096)
 
 
+class Listening:
+    """A tokenizer that notes what it is asked for."""
+
+    def __init__(self, library):
+        self.library, self.heard = library, ""
+
+    def encode_batch_fast(self, values, **options):
+        self.heard += "".join(values)
+        return self.library.encode_batch_fast(values, **options)
+
+
+def test_plain_words_need_only_merges():
+    encoder = packing.WordEncoder(tokenizer_file(packing.VOCABULARY))
+    text = "Naïve words, naïve WORDS. Words! Слово: 7x"
+    want = encoder.library.encode(text, add_special_tokens=False).ids + [packing.END_ID]
+    encoder.library = Listening(encoder.library)
+    assert encoder.encode(pa.array([text]), packing.END_ID)[0].tolist() == want
+    assert re.findall(r"[^\W\d_]", encoder.library.heard) == ["x"]
+
+
+def test_words_of_odd_characters():
+    encoder, rng = packing.WordEncoder(tokenizer_file(packing.VOCABULARY)), random.Random(4)
+    # Made up: accents that join with a letter in one case only, special tokens, and signs between letters.
+    parts = [*"aHhTiIsΣσÉéßŸǅİЙ.,'-<|>1²\x1c\xa0 \n", "\u0301", "\u0331", "\u0307", "\u0338", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    values = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    ids, sizes = encoder.encode(pa.array(values), packing.END_ID)
+    for value, got in zip(values, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert got.tolist() == encoder.library.encode(value, add_special_tokens=False).ids + [packing.END_ID], value
+
+
 def test_packed_documents(spark):
     values = texts() + strange_texts(9, 300) + ["a \x01 b\x01", "<|endoftext|>x", "ΑΣ Σ", "\u0301e\u0301"]
     rows = packing.place_pieces(packing.token_pieces(frame(spark, values), capacity=500), capacity=500)
