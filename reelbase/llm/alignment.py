@@ -6,7 +6,8 @@ documents hold a pair of ids linked tells which links are usual.
 
 Texts of usual length are cut at spaces where both tokenizers begin anew whatever stands
 around them. Such a word is a fragment with nothing open, so each distinct word of a batch is
-aligned once and documents are put together from their words. Very long texts are cut into
+aligned once and documents are put together from their words. Python workers remember the
+tokens of words for later batches, up to a bounded size. Very long texts are cut into
 ranges that different tasks align, each range at the next place where the one and where the
 other tokenizer can be cut; the fragments are then joined up a tree.
 
@@ -23,6 +24,7 @@ import hashlib
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelbase.llm.common import documents, map_rows, tokenizer_file
+from reelbase.llm.common import documents, map_rows, spread, tokenizer_file
 from reelbase.llm.fragments import PAIR, Fragment, Groups, Tokens, group_texts, links
 from reelbase.session import cut_lineage
 
@@ -41,7 +43,12 @@ FAN = 8  # fragments joined at once
 HELD_PAIRS = 1 << 21  # most pairs whose counts all tasks hold
 WORDS_AT_ONCE, CHARS_AT_ONCE = 1 << 14, 1 << 22  # bound a task's memory
 
-_WORD_CUT = regex.compile(r"(?<=[^ ]) (?=[^\s\x1C-\x1F])")
+KNOWN_BYTES = 1 << 23  # words whose tokens a Python worker remembers; the results don't depend on it
+
+_SOLID = ~np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])  # bytes that white space doesn't begin with, but for:
+_WIDE_WHITE = [int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+_WIDE_STARTS = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_WHITE_ENDS = r"^ [\pZ\t-\r\x1C-\x1F\x{85}]| $"
 _LETTERS_END = regex.compile(r"(?<=\p{L})(?=\P{L})")
 
 
@@ -92,57 +99,107 @@ class TokenizerPair:
         return found.start() if found else len(text), second
 
 
-class _Words:
-    """The distinct words of some texts, aligned."""
-
-    def __init__(self, pair: TokenizerPair, texts: list[str]):
-        index: dict[str, int] = {}
-        split = [_WORD_CUT.split(t) if t else [] for t in texts]
-        codes = np.fromiter((index.setdefault(w, len(index)) for words in split for w in words), np.int64)
-        self.n_words = np.fromiter(map(len, split), np.int64, len(split))
-        words = list(index)
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, each with the space before it, and how many each text has.
+
+    A word begins at a single space that something other than white space follows.
+    """
+    texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+    places = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    text = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[places[0]:places[-1]]
+    places = places - places[0]
+    near = np.concatenate([[32], text, [32, 32, 32]]).astype(np.uint8)
+    begins = (near[:-4] != 32) & (text == 32) & _SOLID.take(near[2:-2])
+    wide = np.flatnonzero(begins & _WIDE_STARTS.take(near[2:-2]))
+    two = near[wide + 2].astype(np.int64) << 8 | near[wide + 3]
+    begins[wide] = ~np.isin(two, _WIDE_WHITE) & ~np.isin(two << 8 | near[np.minimum(wide + 4, len(near) - 1)], _WIDE_WHITE)
+    begins[places[:-1][np.diff(places) > 0]] = True
+    begins = np.flatnonzero(begins)
+    words = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(np.append(begins, len(text)).astype(np.int32)),
+                                                             pa.py_buffer(text)])
+    return words, np.diff(np.searchsorted(begins, places))
+
+
+class WordTokens:
+    """The tokens of words, by both tokenizers. Each word is encoded once and then looked up."""
+
+    def __init__(self, pair: TokenizerPair, known_bytes: int = KNOWN_BYTES):
+        self.pair, self.known_bytes = pair, known_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.lost = pa.array([], pa.string()), np.empty(0, bool)
+        self.ids, self.sizes = [np.empty(0, np.int32)] * 2, [np.empty(0, np.int64)] * 2
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode new words; returns the order in which they are kept."""
         # Words can be encoded in a row unless spaces at their ends meet.
-        alone = [i for i, w in enumerate(words) if not w or w[-1] == " " or w[0].isspace()]
-        together = np.setdiff1d(np.arange(len(words)), alone)
-        parts: list[tuple[np.ndarray, Tokens | None]] = []
+        apart = pc.match_substring_regex(words, _WHITE_ENDS).to_numpy(zero_copy_only=False)
+        together, order = np.flatnonzero(~apart), []
+        known, lost, ids, sizes = [self.known], [self.lost], [[x] for x in self.ids], [[x] for x in self.sizes]
 
         def encode(part: np.ndarray) -> None:
-            tokens = pair.tokens(" " + " ".join([words[i] for i in part]))
+            some = words.take(pa.array(part))
+            tokens = self.pair.tokens("".join(some.to_pylist()))
             if tokens is None and len(part) > 1:  # one of them can't be given back
                 encode(part[:len(part) // 2])
                 encode(part[len(part) // 2:])
-            else:
-                parts.append((part, tokens))
+                return
+            order.append(part)
+            known.append(some)
+            lost.append(np.full(len(part), tokens is None))
+            ends = np.cumsum(pc.binary_length(some).to_numpy())
+            for i, (found, at) in enumerate([(tokens.a, tokens.a_end), (tokens.b, tokens.b_end)] if tokens else [(ends[:0], ends[:0])] * 2):
+                ids[i].append(found.astype(np.int32))
+                sizes[i].append(np.diff(np.searchsorted(at, ends, side="right"), prepend=0))
 
         for at in range(0, len(together), WORDS_AT_ONCE):
             encode(together[at:at + WORDS_AT_ONCE])
-        for i in alone:
+        for i in np.flatnonzero(apart):
             encode(np.array([i]))
+        self.known, self.lost = pa.concat_arrays(known), np.concatenate(lost)
+        self.ids, self.sizes = [[np.concatenate(x) for x in side] for side in (ids, sizes)]
+        return np.concatenate(order)
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Which of some distinct words can't be given back, and for both tokenizers all ids and how many each word has."""
+        if self.known.nbytes > self.known_bytes:
+            self._forget()
+        at = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            before = len(self.known)
+            at[new[self._learn(words.take(pa.array(new)))]] = np.arange(before, before + len(new))
+        return self.lost.take(at), [spread(*x, at) for x in zip(self.ids, self.sizes)]
+
 
-        order = np.concatenate([p for p, _ in parts]) if parts else np.empty(0, np.int64)
-        lost = np.concatenate([np.full(len(p), t is None) for p, t in parts]) if parts else np.empty(0, bool)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        self.codes = place[codes]
-        self.doc = np.repeat(np.arange(len(split)), self.n_words)
-        good = np.bincount(self.doc, lost[self.codes], len(split)) == 0
-        keep = good[self.doc]  # a text with a lost word has no tokens
-        self.codes, self.doc, self.n_words = self.codes[keep], self.doc[keep], np.where(good, self.n_words, 0)
+@lru_cache(maxsize=1)
+def _word_tokens(vocabulary: bytes, model: bytes) -> WordTokens:
+    """One for all tasks of a Python worker, so that later ones know the words of earlier ones."""
+    return WordTokens(TokenizerPair(vocabulary, model))
+
+
+class _Words:
+    """The distinct words of some texts, aligned."""
+
+    def __init__(self, known: WordTokens, texts: pa.Array):
+        words, self.n_words = _cut_words(texts.fill_null(""))
+        words = words.dictionary_encode()
+        lost, ((a, self.n_a), (b, self.n_b)) = known.find(words.dictionary)
+        self.codes, self.doc = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), self.n_words)
+        if lost.any():  # a text with a lost word has no tokens
+            good = np.bincount(self.doc, lost[self.codes], len(texts)) == 0
+            keep = good[self.doc]
+            self.codes, self.doc, self.n_words = self.codes[keep], self.doc[keep], np.where(good, self.n_words, 0)
 
         # One virtual text of all words, in which lost ones take no room.
-        size = np.where(lost, 0, [len(words[i].encode()) + 1 for i in order]).astype(np.int64)
-        ends, start, all_tokens, at = np.cumsum(size), 0, [], 0
-        for part, tokens in parts:
-            if tokens:
-                all_tokens.append(Tokens(tokens.a, tokens.a_end + start, tokens.b, tokens.b_end + start))
-            at += len(part)
-            start = int(ends[at - 1])
-        tokens = Tokens(*map(np.concatenate, zip(*all_tokens))) if all_tokens else Tokens(*[np.empty(0, np.int64)] * 4)
+        ends = np.cumsum(np.where(lost, 0, pc.binary_length(words.dictionary).to_numpy()), dtype=np.int64)
+        a, b = a.astype(np.int64), b.astype(np.int64)
+        tokens = Tokens(a, np.cumsum(known.pair.first_size[a]), b, np.cumsum(known.pair.second_size[b]))
         group_ends = tokens.common_ends()
         self.links, first = links(tokens)
-        self.n_a, self.n_b, self.n_groups, self.n_links = (
-            np.diff(np.searchsorted(x, ends, side="right"), prepend=0)
-            for x in (tokens.a_end, tokens.b_end, group_ends, tokens.a_end[first]))
+        self.n_groups, self.n_links = (np.diff(np.searchsorted(x, ends, side="right"), prepend=0)
+                                       for x in (group_ends, tokens.a_end[first]))
         offsets = np.append(0, np.cumsum(self.n_groups)).astype(np.int32)
         self.text = pc.binary_join(pa.ListArray.from_arrays(offsets, group_texts(tokens, group_ends)), ";")
 
@@ -293,10 +350,10 @@ def _aligned_short(rows: DataFrame, tokenizers) -> DataFrame:
     types = [rows.schema["row"].dataType.simpleString(), *["long"] * len(_SIZES), "string"]
 
     def align():
-        pair = TokenizerPair(*tokenizers.value)
+        known = _word_tokens(*tokenizers.value)
 
         def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-            words = _Words(pair, [t or "" for t in batch.column("text").to_pylist()])
+            words = _Words(known, batch.column("text"))
             sizes = [words.sums(getattr(words, c)) for c in _SIZES]
             texts = pa.StructArray.from_arrays([batch.column("row"), *sizes, pa.array(words.digests(), pa.string())], names)
             return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(texts)], texts),

@@ -56,6 +56,13 @@ def as_written(text: pa.StringScalar) -> str:
     return _WRITTEN_BYTES.take(np.frombuffer(text.as_buffer(), np.uint8)).tobytes().decode("utf-32-le")
 
 
+def spread(table: np.ndarray, size: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all coded entries one after the other, and how many each has; ``table`` has ``size`` ids of each entry."""
+    sizes = size.take(codes)
+    ends, start = np.cumsum(sizes), np.cumsum(size) - size
+    return table.take(np.repeat(start.take(codes) - ends + sizes, sizes) + np.arange(sizes.sum())), sizes
+
+
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], dict]], schema: str,
              slice_rows: int = _SLICE_ROWS) -> DataFrame:
     """Arrow-batched map: ``make`` runs once a task and returns a function of column lists.

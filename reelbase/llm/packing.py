@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelbase.llm.bin_completion import Filling, pack
-from reelbase.llm.common import as_written, documents, tokenizer_file
+from reelbase.llm.common import as_written, documents, spread, tokenizer_file
 from reelbase.session import cut_lineage
 
 VOCABULARY = "word_bpe_49k.json"
@@ -36,13 +36,6 @@ WORDS_AT_ONCE, BYTES_AT_ONCE = 1 << 16, 1 << 24  # bound the memory of a task
 _LETTERS, _LOWER_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿЀ-џ", "a-zß-öø-ÿа-џ"
 
 
-def _spread(table: np.ndarray, size: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all coded entries one after the other, and how many each has; ``table`` has ``size`` ids of each entry."""
-    sizes = size.take(codes)
-    ends, start = np.cumsum(sizes), np.cumsum(size) - size
-    return table.take(np.repeat(start.take(codes) - ends + sizes, sizes) + np.arange(sizes.sum())), sizes
-
-
 class WordEncoder:
     """Ids of texts, for vocabularies that lower-case texts, mark word ends, and have no tokens
     that reach across white space or from a letter to a digit or sign.
@@ -103,7 +96,7 @@ class WordEncoder:
                 ids.append(found)
                 sizes.append(size)
         place = np.argsort(np.argsort(~letters.to_numpy(zero_copy_only=False), kind="stable"))
-        table, size = _spread(np.concatenate(ids), np.concatenate(sizes), place.take(parts.indices.to_numpy()))
+        table, size = spread(np.concatenate(ids), np.concatenate(sizes), place.take(parts.indices.to_numpy()))
         ends = np.cumsum(pc.list_value_length(split).to_numpy())
         return table, np.diff(np.append(0, np.cumsum(size)).take(ends), prepend=0)
 
@@ -115,7 +108,7 @@ class WordEncoder:
         table, size = np.append(table, np.uint32(end_id)), np.append(size, 1)
         n_words = pc.list_value_length(split).to_numpy()
         codes = np.insert(words.indices.to_numpy(), np.cumsum(n_words), len(size) - 1)
-        ids, sizes = _spread(table, size, codes)
+        ids, sizes = spread(table, size, codes)
         return ids, np.diff(np.cumsum(sizes)[np.cumsum(n_words + 1) - 1], prepend=0)
 
 

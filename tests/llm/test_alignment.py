@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelbase.llm import alignment
@@ -80,5 +81,27 @@ def test_aligned_documents(spark, pair, monkeypatch, long, held):
         assert (r.count_sum, r.n_best) == (sum(count[x] for x in found), sum(count[x] == best[x[0]] for x in found))
 
 
+def test_known_words_are_not_encoded_again(pair, monkeypatch):
+    heard, tokens = [], alignment.TokenizerPair.tokens
+    monkeypatch.setattr(alignment.TokenizerPair, "tokens", lambda self, text: heard.append(text) or tokens(self, text))
+    known = alignment.WordTokens(pair)
+    known.find(pa.array([" one", " two", " three"]))
+    lost, ((a, n_a), (b, n_b)) = known.find(pa.array([" three", " four", " one"]))
+    assert heard == [" one two three", " four"] and not lost.any()
+    assert (a.tolist(), b.tolist()) == (pair.first.encode(" three four one").ids, pair.second.encode("three four one"))
+    assert n_a.sum() == len(a) and n_b.sum() == len(b)
+
+
+@pytest.mark.parametrize("known_bytes", [0, 1 << 20])
+def test_words_between_odd_spaces(pair, known_bytes):
+    rng, known = random.Random(6), alignment.WordTokens(pair, known_bytes)
+    # Made up: white space of one to three bytes, and characters that begin with the same bytes.
+    parts = [*"ab.é   \t\n\x1c\x85\xa0\u1680\u2003\u2028\u3000«“「აあ▁", "the", "<s>"]
+    for _ in range(20):
+        values = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(100)]
+        want = [by_bytes(pair, value)[0] for value in values]
+        assert alignment._Words(known, pa.array(values)).digests() == [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in want]
+
+
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_documents(frame(spark, ["a"]).limit(0)).count() == 0
